@@ -137,21 +137,26 @@ def _outcome(df: DataFrame, error: Column) -> DataFrame:
     return df.withColumn("error", error).withColumn("success", F.col("error").isNull())
 
 
-def delete_links(links: DataFrame, deletes: DataFrame, as_of: int) -> tuple[DataFrame, DataFrame]:
-    """Soft-delete links by hash.
+def delete_outcomes(links: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Outcome per delete record: ``seq, hash, success, error``.
 
     A record fails as ``invalid`` or when no live link has its hash; repeats
-    of one hash all succeed or all fail.  Returns ``(new_links, outcomes)``
-    with outcomes ``seq, hash, success, error``.
+    of one hash all succeed or all fail.
     """
     checked = validate_changes(deletes, "delete").join(_live_hits(links, deletes), "hash", "left")
-    outcomes = _outcome(
+    return _outcome(
         checked,
         F.when(~F.col("valid"), F.lit("invalid")).when(F.col("_live").isNull(), F.lit(NOT_FOUND)),
     ).select("seq", "hash", "success", "error")
+
+
+def apply_deletes(links: DataFrame, outcomes: DataFrame, as_of: int) -> DataFrame:
+    """Soft-delete the links hit by successful delete outcomes."""
     gone = outcomes.where("success").select("hash").distinct().withColumn("_gone", F.lit(True))
-    marked = links.join(gone, "hash", "left").withColumn("_gone", F.coalesce(F.col("_gone"), F.lit(False)) & ~F.col("is_deleted"))
-    new_links = marked.select(
+    marked = links.join(gone, "hash", "left").withColumn(
+        "_gone", F.coalesce(F.col("_gone"), F.lit(False)) & ~F.col("is_deleted")
+    )
+    return marked.select(
         *[
             (F.col("is_deleted") | F.col("_gone")).alias(c) if c == "is_deleted"
             else F.when(F.col("_gone"), F.lit(as_of)).otherwise(F.col("updated_at")).alias(c) if c == "updated_at"
@@ -159,39 +164,61 @@ def delete_links(links: DataFrame, deletes: DataFrame, as_of: int) -> tuple[Data
             for c in LINK_COLUMNS
         ]
     )
-    return new_links, outcomes
+
+
+def delete_links(links: DataFrame, deletes: DataFrame, as_of: int) -> tuple[DataFrame, DataFrame]:
+    """Soft-delete links by hash; returns ``(new_links, outcomes)``.
+
+    Jobs that write both should write the outcomes first and pass the
+    written table to :func:`apply_deletes`, so the lookup runs once.
+    """
+    outcomes = delete_outcomes(links, deletes)
+    return apply_deletes(links, outcomes, as_of), outcomes
 
 
 _PATCH_FIELDS = ("url", "user_id", "expires_at")
 
 
-def update_links(links: DataFrame, patches: DataFrame, as_of: int) -> tuple[DataFrame, DataFrame]:
-    """Apply partial updates to live links.
+def update_outcomes(links: DataFrame, patches: DataFrame) -> DataFrame:
+    """Outcome per patch: ``seq, hash, success, error``.
 
     First failure wins: ``invalid``, then not found (or deleted), then no
-    fields.  Per field, a link takes the value of its highest-``seq``
-    successful patch that supplies it; ``clear_attribute`` supplies a null
-    attribute; ``user_id=''`` clears the owner.  Updated links get
-    ``updated_at = as_of``.  Returns ``(new_links, outcomes)``.
+    fields supplied.
     """
-    clear = F.coalesce(F.col("clear_attribute"), F.lit(False))
-    supplies_attr = F.col("attribute").isNotNull() | clear
-    supplies_any = F.col("url").isNotNull() | F.col("user_id").isNotNull() | F.col("expires_at").isNotNull() | supplies_attr
     checked = validate_changes(patches, "patch").join(_live_hits(links, patches), "hash", "left")
-    judged = _outcome(
+    return _outcome(
         checked,
         F.when(~F.col("valid"), F.lit("invalid"))
         .when(F.col("_live").isNull(), F.lit(NOT_FOUND))
-        .when(~supplies_any, F.lit(NO_FIELDS)),
+        .when(~_supplies_any(), F.lit(NO_FIELDS)),
+    ).select("seq", "hash", "success", "error")
+
+
+def _supplies_any() -> Column:
+    return (
+        F.col("url").isNotNull() | F.col("user_id").isNotNull() | F.col("expires_at").isNotNull()
+        | F.col("attribute").isNotNull() | F.coalesce(F.col("clear_attribute"), F.lit(False))
     )
-    outcomes = judged.select("seq", "hash", "success", "error")
+
+
+def apply_updates(links: DataFrame, patches: DataFrame, outcomes: DataFrame, as_of: int) -> DataFrame:
+    """Apply the successful patches (by ``seq`` in ``outcomes``) to the links.
+
+    Per field, a link takes the value of its highest-``seq`` successful patch
+    that supplies it; ``clear_attribute`` supplies a null attribute;
+    ``user_id=''`` clears the owner.  Updated links get ``updated_at = as_of``.
+    Patches are folded to one row per hash before the join, so the link
+    table is joined with at most one row per link.
+    """
+    clear = F.coalesce(F.col("clear_attribute"), F.lit(False))
+    supplies_attr = F.col("attribute").isNotNull() | clear
+    ok = patches.join(outcomes.where("success").select("seq"), "seq", "left_semi")
 
     def latest(value: Column, supplied: Column, name: str) -> Column:
         return F.max(F.when(supplied, F.struct(F.col("seq").alias("s"), value.alias("v")))).alias(name)
 
     folded = (
-        judged.where("success")
-        .groupBy("hash")
+        ok.groupBy("hash")
         .agg(
             *[latest(F.col(f), F.col(f).isNotNull(), f"_new_{f}") for f in _PATCH_FIELDS],
             latest(F.when(clear, F.lit(None).cast("string")).otherwise(F.col("attribute")), supplies_attr, "_new_attribute"),
@@ -206,7 +233,7 @@ def update_links(links: DataFrame, patches: DataFrame, as_of: int) -> tuple[Data
         new = F.col(f"_new_{name}")
         return F.when(F.col("_patched") & new.isNotNull(), new["v"]).otherwise(F.col(name)).alias(name)
 
-    new_links = joined.select(
+    return joined.select(
         *[
             pick(c) if c in (*_PATCH_FIELDS, "attribute")
             else F.when(F.col("_patched"), F.lit(as_of)).otherwise(F.col("updated_at")).alias(c) if c == "updated_at"
@@ -214,7 +241,16 @@ def update_links(links: DataFrame, patches: DataFrame, as_of: int) -> tuple[Data
             for c in LINK_COLUMNS
         ]
     )
-    return new_links, outcomes
+
+
+def update_links(links: DataFrame, patches: DataFrame, as_of: int) -> tuple[DataFrame, DataFrame]:
+    """Apply partial updates to live links; returns ``(new_links, outcomes)``.
+
+    Jobs that write both should write the outcomes first and pass the
+    written table to :func:`apply_updates`.
+    """
+    outcomes = update_outcomes(links, patches)
+    return apply_updates(links, patches, outcomes, as_of), outcomes
 
 
 def _existing(links: DataFrame, hashes: DataFrame) -> DataFrame:
@@ -263,18 +299,17 @@ def allocate_codes(
     )
 
 
-def create_links(
-    links: DataFrame, creates: DataFrame, as_of: int, seed: int = 0
-) -> tuple[DataFrame, DataFrame]:
-    """Insert new links from create records ``(seq, domain, url, custom_code,
-    expires_at, user_id, attribute)``.
+def create_outcomes(links: DataFrame, creates: DataFrame, as_of: int, seed: int = 0) -> DataFrame:
+    """Outcome per create record ``(seq, domain, url, custom_code, expires_at,
+    user_id, attribute)``.
 
     Invalid records fail with ``invalid: <rules>``.  A custom code fails when
     its hash is held by any link (deleted included) or claimed by a
     lower-``seq`` valid record; other valid records get generated codes
-    (:func:`allocate_codes`).  Expiry defaults to ``as_of`` + 1 hour, owner
-    to ``''``; new ids are the largest existing id plus ``seq``.  Returns
-    ``(new_links, outcomes)``.
+    (:func:`allocate_codes`).  Expiry defaults to ``as_of`` + 1 hour.
+    Output ``seq, success, error, hash, short_code, short_url, url,
+    expires_at``; a failed record's ``hash`` is its custom code or
+    ``unknown``.
     """
     v = validate_changes(creates, "create")
     custom = v.where(F.col("valid") & F.col("custom_code").isNotNull()).withColumn(
@@ -292,8 +327,7 @@ def create_links(
     allocated = allocate_codes(generated, links, custom.select("hash"), seed).select(
         "seq", F.col("short_code").alias("_code"), F.col("hash").alias("_hash"), F.col("success").alias("_ok")
     )
-    decided = custom_judged.unionByName(allocated)
-    joined = v.join(decided, "seq", "left")
+    joined = v.join(custom_judged.unionByName(allocated), "seq", "left")
     error = (
         F.when(~F.col("valid"), F.concat(F.lit("invalid: "), F.array_join(F.col("broken"), ",")))
         .when(F.col("custom_code").isNotNull() & ~F.col("_ok"),
@@ -303,7 +337,7 @@ def create_links(
     judged = joined.withColumn("error", error).withColumn("success", F.col("error").isNull())
     ok = F.col("success")
     expires = F.coalesce(F.col("expires_at"), F.lit(as_of + DEFAULT_LIFETIME_MS))
-    outcomes = judged.select(
+    return judged.select(
         "seq",
         "success",
         "error",
@@ -313,17 +347,28 @@ def create_links(
         F.when(ok, F.col("url")).alias("url"),
         F.when(ok, expires).alias("expires_at"),
     )
+
+
+def apply_creates(links: DataFrame, creates: DataFrame, outcomes: DataFrame, as_of: int) -> DataFrame:
+    """The links plus one new row per successful create outcome.
+
+    New ids are the largest existing id plus ``seq`` (unique because ``seq``
+    is); the owner defaults to ``''``.  The largest id is one aggregate row,
+    joined to the batch.
+    """
+    made = outcomes.where("success").select("seq", "hash", "short_code", "expires_at")
+    fields = creates.select("seq", "url", "user_id", "domain", "attribute")
     max_id = links.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id"))
     added = (
-        judged.where(ok)
+        made.join(fields, "seq")
         .crossJoin(max_id)
         .select(
             (F.col("_max_id") + F.col("seq")).alias("id"),
             F.col("url"),
             F.coalesce(F.col("user_id"), F.lit("")).alias("user_id"),
-            expires.alias("expires_at"),
-            F.col("_hash").alias("hash"),
-            F.col("_code").alias("short_code"),
+            F.col("expires_at"),
+            F.col("hash"),
+            F.col("short_code"),
             F.col("domain"),
             F.col("attribute"),
             F.lit(as_of).alias("created_at"),
@@ -331,7 +376,19 @@ def create_links(
             F.lit(False).alias("is_deleted"),
         )
     )
-    return links.select(*LINK_COLUMNS).unionByName(added), outcomes
+    return links.select(*LINK_COLUMNS).unionByName(added)
+
+
+def create_links(
+    links: DataFrame, creates: DataFrame, as_of: int, seed: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """Insert new links; returns ``(new_links, outcomes)``.
+
+    Jobs that write both should write the outcomes first and pass the
+    written table to :func:`apply_creates`, so codes are allocated once.
+    """
+    outcomes = create_outcomes(links, creates, as_of, seed)
+    return apply_creates(links, creates, outcomes, as_of), outcomes
 
 
 def summarize_outcomes(outcomes: DataFrame) -> DataFrame:

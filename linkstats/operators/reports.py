@@ -201,7 +201,9 @@ def recent_clicks(clicks: DataFrame, as_of: int, n: int = 20, window_ms: int = D
     )
 
 
-_LATEST = F.struct("ts_ms", "request_id")
+def _latest() -> Column:
+    """Ordering that picks a link's latest click: greatest ts_ms, then request_id."""
+    return F.struct("ts_ms", "request_id")
 
 
 def top_links(clicks: DataFrame, start_ms: int | None = None, limit: int = DEFAULT_LIMIT) -> DataFrame:
@@ -209,7 +211,7 @@ def top_links(clicks: DataFrame, start_ms: int | None = None, limit: int = DEFAU
     their latest click."""
     df = filter_clicks(clicks, start_ms=start_ms) if start_ms else clicks
     agg = df.groupBy("hash").agg(
-        F.max_by(F.struct("short_code", "domain", "target_url"), _LATEST).alias("info"),
+        F.max_by(F.struct("short_code", "domain", "target_url"), _latest()).alias("info"),
         clicks_measure(),
         visitors_measure(),
     )
@@ -219,12 +221,13 @@ def top_links(clicks: DataFrame, start_ms: int | None = None, limit: int = DEFAU
     )
 
 
-# Sections of the per-link report: each click contributes one row per section.
+# Sections of the per-link report and their key columns: each click
+# contributes one row per section.
 _SECTION_KEYS = {
-    "country": (F.col("country"), None, None),
-    "referrer": (F.col("referer"), None, None),
-    "device": (F.col("device_type"), F.col("os"), F.col("browser")),
-    "browser": (F.col("browser"), F.col("browser_version"), None),
+    "country": ("country", None, None),
+    "referrer": ("referer", None, None),
+    "device": ("device_type", "os", "browser"),
+    "browser": ("browser", "browser_version", None),
 }
 BREAKDOWN_DIMENSIONS = list(_SECTION_KEYS)
 
@@ -244,7 +247,7 @@ def _link_sections(clicks: DataFrame, sections: Sequence[str], interval: str, ti
         elif name == "series":
             k = (time_label(F.col("ts_ms"), interval, timezone), null, null)
         else:
-            k = tuple(c if c is not None else null for c in _SECTION_KEYS[name])
+            k = tuple(F.col(c) if c is not None else null for c in _SECTION_KEYS[name])
         entry = F.struct(F.lit(name).alias("dimension"), k[0].alias("key1"), k[1].alias("key2"), k[2].alias("key3"))
         if name == "referrer":
             entry = F.when(F.col("referer") != "direct", entry)
@@ -258,7 +261,7 @@ def _link_sections(clicks: DataFrame, sections: Sequence[str], interval: str, ti
         aggs += [
             F.min("ts_ms").alias("first_click"),
             F.max("ts_ms").alias("last_click"),
-            F.max_by(F.struct("short_code", "domain", "target_url"), _LATEST).alias("info"),
+            F.max_by(F.struct("short_code", "domain", "target_url"), _latest()).alias("info"),
         ]
     return exploded.groupBy("hash", "dimension", "key1", "key2", "key3").agg(*aggs)
 

@@ -66,19 +66,37 @@ def validate_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.validation_report(inputs.table(spark, data_dir, "link_deletes"), "delete")
 
 
-def _apply(spark: SparkSession, job: str, result: tuple[DataFrame, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Write ``(new_links, outcomes)`` of one change step; return both read back."""
-    new_links, outcomes = result
+def _apply(spark: SparkSession, job: str, outcomes: DataFrame, apply) -> tuple[DataFrame, DataFrame]:
+    """Write one change step: outcomes first (split by success), then the new
+    snapshot built from the written outcomes, so the lookups behind the
+    outcomes run once and the snapshot's lineage starts at a stored table.
+    Returns ``(new_links, outcomes)`` read back."""
     base = new_output_path(spark, job)
-    save_links(new_links, f"{base}/snapshot")
     written = _write_outcomes(outcomes, f"{base}/outcomes")
+    save_links(apply(written), f"{base}/snapshot")
     return read_links(spark, f"{base}/snapshot"), written
 
 
+def _create(spark: SparkSession, data_dir: str, job: str, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    creates = inputs.table(spark, data_dir, "link_creates")
+    outcomes = ops.create_outcomes(links, creates, inputs.AS_OF, CODE_SEED)
+    return _apply(spark, job, outcomes, lambda o: ops.apply_creates(links, creates, o, inputs.AS_OF))
+
+
+def _update(spark: SparkSession, data_dir: str, job: str, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    patches = inputs.table(spark, data_dir, "link_patches")
+    outcomes = ops.update_outcomes(links, patches)
+    return _apply(spark, job, outcomes, lambda o: ops.apply_updates(links, patches, o, inputs.AS_OF))
+
+
+def _delete(spark: SparkSession, data_dir: str, job: str, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    outcomes = ops.delete_outcomes(links, inputs.table(spark, data_dir, "link_deletes"))
+    return _apply(spark, job, outcomes, lambda o: ops.apply_deletes(links, o, inputs.AS_OF))
+
+
 def create_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the create batch; returns its outcomes (also written, split by success)."""
-    creates = inputs.table(spark, data_dir, "link_creates")
-    _, outcomes = _apply(spark, "create_links", ops.create_links(inputs.links(spark, data_dir), creates, inputs.AS_OF, CODE_SEED))
+    _, outcomes = _create(spark, data_dir, "create_links", inputs.links(spark, data_dir))
     return outcomes.select("seq", "success", "error", "hash", "short_code", "short_url", "url", "expires_at")
 
 
@@ -95,15 +113,13 @@ def allocate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the update batch; returns the new snapshot."""
-    patches = inputs.table(spark, data_dir, "link_patches")
-    snapshot, _ = _apply(spark, "update_links", ops.update_links(inputs.links(spark, data_dir), patches, inputs.AS_OF))
+    snapshot, _ = _update(spark, data_dir, "update_links", inputs.links(spark, data_dir))
     return snapshot
 
 
 def delete_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the delete batch; returns the new snapshot."""
-    deletes = inputs.table(spark, data_dir, "link_deletes")
-    snapshot, _ = _apply(spark, "delete_links", ops.delete_links(inputs.links(spark, data_dir), deletes, inputs.AS_OF))
+    snapshot, _ = _delete(spark, data_dir, "delete_links", inputs.links(spark, data_dir))
     return snapshot
 
 
@@ -119,9 +135,9 @@ def expire_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, successful and failed records of the three batches, each against the import."""
     links = inputs.links(spark, data_dir)
-    _, created = ops.create_links(links, inputs.table(spark, data_dir, "link_creates"), inputs.AS_OF, CODE_SEED)
-    _, updated = ops.update_links(links, inputs.table(spark, data_dir, "link_patches"), inputs.AS_OF)
-    _, deleted = ops.delete_links(links, inputs.table(spark, data_dir, "link_deletes"), inputs.AS_OF)
+    created = ops.create_outcomes(links, inputs.table(spark, data_dir, "link_creates"), inputs.AS_OF, CODE_SEED)
+    updated = ops.update_outcomes(links, inputs.table(spark, data_dir, "link_patches"))
+    deleted = ops.delete_outcomes(links, inputs.table(spark, data_dir, "link_deletes"))
     parts = [
         ops.summarize_outcomes(o).select(F.lit(kind).alias("kind"), "total", "success", "failed")
         for kind, o in (("create", created), ("update", updated), ("delete", deleted))
@@ -133,9 +149,9 @@ def link_upkeep_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import, create, update, delete, then sweep; each step reads the previous
     step's written snapshot.  Returns the final snapshot."""
     links = import_links(spark, data_dir)
-    links, _ = _apply(spark, "upkeep_create", ops.create_links(links, inputs.table(spark, data_dir, "link_creates"), inputs.AS_OF, CODE_SEED))
-    links, _ = _apply(spark, "upkeep_update", ops.update_links(links, inputs.table(spark, data_dir, "link_patches"), inputs.AS_OF))
-    links, _ = _apply(spark, "upkeep_delete", ops.delete_links(links, inputs.table(spark, data_dir, "link_deletes"), inputs.AS_OF))
+    links, _ = _create(spark, data_dir, "upkeep_create", links)
+    links, _ = _update(spark, data_dir, "upkeep_update", links)
+    links, _ = _delete(spark, data_dir, "upkeep_delete", links)
     new_links, swept = ops.expire_links(links, inputs.AS_OF)
     base = new_output_path(spark, "upkeep_expire")
     save_links(new_links, f"{base}/snapshot")
