@@ -255,10 +255,41 @@ def update_links(links: DataFrame, patches: DataFrame, as_of: int) -> tuple[Data
 
 def _existing(links: DataFrame, hashes: DataFrame) -> DataFrame:
     """Distinct hashes of ``hashes`` held by any link, deleted ones included."""
-    wanted = hashes.select("hash").distinct()
+    wanted = hashes.select("hash").where(F.col("hash").isNotNull()).distinct()
     return links.select("hash").join(wanted, "hash", "left_semi").distinct()
 
 
+def _drawn_candidates(seed: int, attempts: int) -> Column:
+    """Array of ``(attempt, short_code, hash)`` for attempts 1..``attempts``."""
+    def one(a: Column) -> Column:
+        code = drawn_code(F.lit(seed), F.col("domain"), F.col("seq"), a)
+        return F.struct(a.alias("attempt"), code.alias("short_code"), link_hash(F.col("domain"), code).alias("hash"))
+
+    return F.transform(F.sequence(F.lit(1), F.lit(attempts)), one)
+
+
+def _claim(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """Resolve candidate claims ``(seq, attempt, short_code, hash, ...)``.
+
+    A candidate is free when no link holds its hash (deleted included).  A
+    hash claimed by several candidates belongs to the lowest
+    ``(attempt, seq)``; custom codes are attempt 0, so they are reserved
+    before any drawn code.  Each ``seq`` keeps its best claim: an owned free
+    candidate with the lowest attempt, else its first candidate, with
+    ``_ok`` telling which.  Rows without candidates (null hash) are kept.
+    """
+    taken = _existing(links, candidates).withColumn("_taken", F.lit(True))
+    marked = candidates.join(taken, "hash", "left")
+    # Rows without a candidate get a key of their own, so they do not pile into one null group.
+    owner_key = F.coalesce(F.col("hash"), F.concat(F.lit("seq:"), F.col("seq").cast("string")))
+    owner = Window.partitionBy(owner_key).orderBy("attempt", "seq")
+    owned = marked.withColumn(
+        "_ok", F.col("hash").isNotNull() & F.col("_taken").isNull() & (F.row_number().over(owner) == 1)
+    )
+    best = Window.partitionBy("seq").orderBy(F.col("_ok").desc(), F.col("attempt").asc())
+    return owned.withColumn("_pick", F.row_number().over(best)).where(F.col("_pick") == 1).drop("_pick", "_taken")
+
+
 def allocate_codes(
     rows: DataFrame,
     links: DataFrame,
@@ -277,25 +308,21 @@ def allocate_codes(
     attempt.  So chosen hashes are unique and no loop over the table is
     needed.  Output: ``seq, short_code, hash, attempt, success``.
     """
-    candidates = (
-        rows.select("seq", "domain", F.explode(F.sequence(F.lit(1), F.lit(attempts))).alias("attempt"))
-        .withColumn("short_code", drawn_code(F.lit(seed), F.col("domain"), F.col("seq"), F.col("attempt")))
-        .withColumn("hash", link_hash(F.col("domain"), F.col("short_code")))
-    )
-    taken = _existing(links, candidates)
+    drawn = rows.select("seq", F.inline(_drawn_candidates(seed, attempts)))
     if reserved is not None:
-        taken = taken.unionByName(reserved.select("hash"))
-    free = candidates.join(taken, "hash", "left_anti")
-    owner = Window.partitionBy("hash").orderBy("attempt", "seq")
-    owned = free.withColumn("_owner", F.row_number().over(owner)).where(F.col("_owner") == 1)
-    first = Window.partitionBy("seq").orderBy("attempt")
-    chosen = owned.withColumn("_pick", F.row_number().over(first)).where(F.col("_pick") == 1)
-    return rows.select("seq").join(chosen.select("seq", "short_code", "hash", "attempt"), "seq", "left").select(
+        held = reserved.select(
+            F.lit(None).cast("long").alias("seq"), F.lit(0).alias("attempt"),
+            F.lit(None).cast("string").alias("short_code"), "hash",
+        )
+        drawn = drawn.unionByName(held)
+    claims = _claim(drawn, links).where(F.col("seq").isNotNull())
+    ok = F.col("_ok")
+    return rows.select("seq").join(claims, "seq", "left").select(
         "seq",
-        "short_code",
-        "hash",
-        F.coalesce(F.col("attempt"), F.lit(attempts)).cast("int").alias("attempt"),
-        F.col("hash").isNotNull().alias("success"),
+        F.when(ok, F.col("short_code")).alias("short_code"),
+        F.when(ok, F.col("hash")).alias("hash"),
+        F.when(ok, F.col("attempt")).otherwise(F.lit(attempts)).cast("int").alias("attempt"),
+        F.coalesce(ok, F.lit(False)).alias("success"),
     )
 
 
@@ -305,45 +332,44 @@ def create_outcomes(links: DataFrame, creates: DataFrame, as_of: int, seed: int
 
     Invalid records fail with ``invalid: <rules>``.  A custom code fails when
     its hash is held by any link (deleted included) or claimed by a
-    lower-``seq`` valid record; other valid records get generated codes
-    (:func:`allocate_codes`).  Expiry defaults to ``as_of`` + 1 hour.
-    Output ``seq, success, error, hash, short_code, short_url, url,
+    lower-``seq`` valid record; other valid records get drawn codes as
+    :func:`allocate_codes` draws them.  Expiry defaults to ``as_of`` + 1
+    hour.  Output ``seq, success, error, hash, short_code, short_url, url,
     expires_at``; a failed record's ``hash`` is its custom code or
     ``unknown``.
+
+    Plan: each record carries its own candidates (its custom code as attempt
+    0, or the drawn codes), exploded in place; one broadcast lookup against
+    the link table, one ownership window by hash and one pick window by
+    ``seq``; no union or join back.
     """
     v = validate_changes(creates, "create")
-    custom = v.where(F.col("valid") & F.col("custom_code").isNotNull()).withColumn(
-        "hash", link_hash(F.col("domain"), F.col("custom_code"))
-    )
-    held = _existing(links, custom).withColumn("_held", F.lit(True))
-    claim = Window.partitionBy("hash").orderBy("seq")
-    custom_judged = (
-        custom.join(held, "hash", "left")
-        .withColumn("_first", F.row_number().over(claim) == 1)
-        .withColumn("_ok", F.col("_held").isNull() & F.col("_first"))
-        .select("seq", F.col("custom_code").alias("_code"), F.col("hash").alias("_hash"), "_ok")
-    )
-    generated = v.where(F.col("valid") & F.col("custom_code").isNull()).select("seq", "domain")
-    allocated = allocate_codes(generated, links, custom.select("hash"), seed).select(
-        "seq", F.col("short_code").alias("_code"), F.col("hash").alias("_hash"), F.col("success").alias("_ok")
+    custom = F.array(F.struct(
+        F.lit(0).alias("attempt"), F.col("custom_code").alias("short_code"),
+        link_hash(F.col("domain"), F.col("custom_code")).alias("hash"),
+    ))
+    candidates = (
+        F.when(~F.col("valid"), F.array().cast("array<struct<attempt:int,short_code:string,hash:string>>"))
+        .when(F.col("custom_code").isNotNull(), custom)
+        .otherwise(_drawn_candidates(seed, MAX_ATTEMPTS))
     )
-    joined = v.join(custom_judged.unionByName(allocated), "seq", "left")
+    exploded = v.select("*", F.inline_outer(candidates))
+    judged = _claim(exploded, links)
     error = (
         F.when(~F.col("valid"), F.concat(F.lit("invalid: "), F.array_join(F.col("broken"), ",")))
         .when(F.col("custom_code").isNotNull() & ~F.col("_ok"),
               F.format_string('Custom short code "%s" already exists for domain %s', F.col("custom_code"), F.col("domain")))
         .when(~F.col("_ok"), F.lit(NO_CODE))
     )
-    judged = joined.withColumn("error", error).withColumn("success", F.col("error").isNull())
-    ok = F.col("success")
+    ok = error.isNull()
     expires = F.coalesce(F.col("expires_at"), F.lit(as_of + DEFAULT_LIFETIME_MS))
     return judged.select(
         "seq",
-        "success",
-        "error",
-        F.when(ok, F.col("_hash")).otherwise(F.coalesce(F.col("custom_code"), F.lit("unknown"))).alias("hash"),
-        F.when(ok, F.col("_code")).alias("short_code"),
-        F.when(ok, F.concat(F.lit("https://"), F.col("domain"), F.lit("/"), F.col("_code"))).alias("short_url"),
+        ok.alias("success"),
+        error.alias("error"),
+        F.when(ok, F.col("hash")).otherwise(F.coalesce(F.col("custom_code"), F.lit("unknown"))).alias("hash"),
+        F.when(ok, F.col("short_code")).alias("short_code"),
+        F.when(ok, F.concat(F.lit("https://"), F.col("domain"), F.lit("/"), F.col("short_code"))).alias("short_url"),
         F.when(ok, F.col("url")).alias("url"),
         F.when(ok, expires).alias("expires_at"),
     )
@@ -353,28 +379,24 @@ def apply_creates(links: DataFrame, creates: DataFrame, outcomes: DataFrame, as_
     """The links plus one new row per successful create outcome.
 
     New ids are the largest existing id plus ``seq`` (unique because ``seq``
-    is); the owner defaults to ``''``.  The largest id is one aggregate row,
-    joined to the batch.
+    is); the owner defaults to ``''``.  The largest id is a scalar subquery,
+    computed once and used as a constant.
     """
     made = outcomes.where("success").select("seq", "hash", "short_code", "expires_at")
     fields = creates.select("seq", "url", "user_id", "domain", "attribute")
-    max_id = links.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id"))
-    added = (
-        made.join(fields, "seq")
-        .crossJoin(max_id)
-        .select(
-            (F.col("_max_id") + F.col("seq")).alias("id"),
-            F.col("url"),
-            F.coalesce(F.col("user_id"), F.lit("")).alias("user_id"),
-            F.col("expires_at"),
-            F.col("hash"),
-            F.col("short_code"),
-            F.col("domain"),
-            F.col("attribute"),
-            F.lit(as_of).alias("created_at"),
-            F.lit(as_of).alias("updated_at"),
-            F.lit(False).alias("is_deleted"),
-        )
+    max_id = links.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    added = made.join(fields, "seq").select(
+        (max_id + F.col("seq")).alias("id"),
+        F.col("url"),
+        F.coalesce(F.col("user_id"), F.lit("")).alias("user_id"),
+        F.col("expires_at"),
+        F.col("hash"),
+        F.col("short_code"),
+        F.col("domain"),
+        F.col("attribute"),
+        F.lit(as_of).alias("created_at"),
+        F.lit(as_of).alias("updated_at"),
+        F.lit(False).alias("is_deleted"),
     )
     return links.select(*LINK_COLUMNS).unionByName(added)
 

@@ -381,7 +381,11 @@ def _period_starts(as_of: int) -> tuple[int, int, int]:
 def dashboard_summary(clicks: DataFrame, links: DataFrame, as_of: int) -> DataFrame:
     """One-row dashboard at ``as_of`` (UTC): active links, totals, clicks
     since the start of the day, ISO week and month, the device-type split and
-    a map from browser to clicks.  Clicks after ``as_of`` are ignored."""
+    a map from browser to clicks.  Clicks after ``as_of`` are ignored.
+
+    The totals are one aggregation; the active-link count and the browser
+    map (one entry per browser label, a small set) are scalar subqueries.
+    """
     day_ms, week_ms, month_ms = _period_starts(as_of)
     counted = clicks.where(F.col("ts_ms") <= as_of).where(F.col("event_date") <= F.lit(_ms_to_date(as_of)))
     si = F.col("sample_interval")
@@ -408,11 +412,13 @@ def dashboard_summary(clicks: DataFrame, links: DataFrame, as_of: int) -> DataFr
             F.coalesce(
                 F.map_from_entries(F.collect_list(F.struct("browser", "clicks"))),
                 F.create_map().cast("map<string,bigint>"),
-            ).alias("browsers")
+            )
         )
     )
-    active = links.agg(F.count_if(~F.col("is_deleted")).cast("long").alias("active_links"))
-    return active.crossJoin(totals).crossJoin(browser_map).select(
-        "active_links", "total_clicks", "unique_visitors", "clicks_today", "clicks_week", "clicks_month",
-        "desktop", "mobile", "tablet", "other", "browsers",
+    active = links.agg(F.count_if(~F.col("is_deleted")).cast("long"))
+    return totals.select(
+        active.scalar().alias("active_links"),
+        "total_clicks", "unique_visitors", "clicks_today", "clicks_week", "clicks_month",
+        "desktop", "mobile", "tablet", "other",
+        browser_map.scalar().alias("browsers"),
     )
