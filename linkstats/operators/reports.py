@@ -206,18 +206,28 @@ def _latest() -> Column:
     return F.struct("ts_ms", "request_id")
 
 
+def link_info(clicks: DataFrame) -> DataFrame:
+    """Per link: ``short_code``, ``domain`` and ``target_url`` of its latest
+    click (greatest ts_ms, then request_id).
+
+    ``max_by`` over text keeps a variable-width buffer, which Spark
+    aggregates by sorting; it is kept apart from the hash-aggregated
+    measures so only these few columns are sorted, once per link.
+    """
+    return clicks.groupBy("hash").agg(
+        F.max_by(F.struct("short_code", "domain", "target_url"), _latest()).alias("info")
+    ).select("hash", "info.short_code", "info.domain", "info.target_url")
+
+
 def top_links(clicks: DataFrame, start_ms: int | None = None, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Links by clicks since ``start_ms``, with code, domain and target of
     their latest click."""
     df = filter_clicks(clicks, start_ms=start_ms) if start_ms else clicks
-    agg = df.groupBy("hash").agg(
-        F.max_by(F.struct("short_code", "domain", "target_url"), _latest()).alias("info"),
-        clicks_measure(),
-        visitors_measure(),
-    )
+    agg = df.groupBy("hash").agg(clicks_measure(), visitors_measure())
     ordering = [F.col("clicks").desc(), F.col("hash").asc()]
-    return _top(agg, ordering, limit, 0).select(
-        "hash", "info.short_code", "info.domain", "info.target_url", "clicks", "unique_visitors", "rank"
+    top = _top(agg, ordering, limit, 0)
+    return top.join(link_info(df.join(top.select("hash"), "hash", "left_semi")), "hash").select(
+        "hash", "short_code", "domain", "target_url", "clicks", "unique_visitors", "rank"
     )
 
 
@@ -235,9 +245,10 @@ BREAKDOWN_DIMENSIONS = list(_SECTION_KEYS)
 def _link_sections(clicks: DataFrame, sections: Sequence[str], interval: str, timezone: str) -> DataFrame:
     """Aggregate clicks per (hash, section, keys) in one pass.
 
-    Section ``total`` has no keys and carries the first and last click and
-    the latest link fields; section ``series`` has the time label as key1;
-    the breakdown sections have their keys (``referrer`` skips direct rows).
+    Section ``total`` has no keys and carries the first and last click;
+    section ``series`` has the time label as key1; the breakdown sections
+    have their keys (``referrer`` skips direct rows).  Every aggregate has a
+    fixed-width buffer, so this runs as a hash aggregation.
     """
     null = F.lit(None).cast("string")
     entries = []
@@ -253,16 +264,12 @@ def _link_sections(clicks: DataFrame, sections: Sequence[str], interval: str, ti
             entry = F.when(F.col("referer") != "direct", entry)
         entries.append(entry)
     exploded = clicks.select(
-        "hash", "ip", "sample_interval", "ts_ms", "request_id", "short_code", "domain", "target_url",
+        "hash", "ip", "sample_interval", "ts_ms",
         F.explode(F.array_compact(F.array(*entries))).alias("s"),
     ).select("*", "s.dimension", "s.key1", "s.key2", "s.key3").drop("s")
     aggs = [clicks_measure(), visitors_measure()]
     if "total" in sections:
-        aggs += [
-            F.min("ts_ms").alias("first_click"),
-            F.max("ts_ms").alias("last_click"),
-            F.max_by(F.struct("short_code", "domain", "target_url"), _latest()).alias("info"),
-        ]
+        aggs += [F.min("ts_ms").alias("first_click"), F.max("ts_ms").alias("last_click")]
     return exploded.groupBy("hash", "dimension", "key1", "key2", "key3").agg(*aggs)
 
 
@@ -284,10 +291,14 @@ def _rank_sections(sections: DataFrame, k: int, series_limit: int) -> DataFrame:
 def link_overview(clicks: DataFrame) -> DataFrame:
     """Per link with clicks: totals, first and last click, and the code,
     domain and target of its latest click."""
-    s = _link_sections(clicks, ["total"], "day", "UTC")
-    return s.select(
-        "hash", "info.short_code", "info.domain", "info.target_url",
-        F.col("clicks").alias("total_clicks"), "unique_visitors", "first_click", "last_click",
+    totals = clicks.groupBy("hash").agg(
+        clicks_measure().alias("total_clicks"),
+        visitors_measure(),
+        F.min("ts_ms").alias("first_click"),
+        F.max("ts_ms").alias("last_click"),
+    )
+    return totals.join(link_info(clicks), "hash").select(
+        "hash", "short_code", "domain", "target_url", "total_clicks", "unique_visitors", "first_click", "last_click",
     )
 
 
@@ -332,14 +343,14 @@ def link_report(
     """One nested row per link with clicks: link info, overview, time series
     and the four top-``k`` breakdowns.  Empty sections are empty arrays.
 
-    The whole report is one scan, one expanded aggregation and one ranking;
-    every array is bounded (``limit`` labels, ``k`` entries).
+    The measures are one expanded hash aggregation and one ranking, joined
+    per link with the latest link fields; every array is bounded (``limit``
+    labels, ``k`` entries).
     """
     sections = _link_sections(clicks, ["total", "series", *BREAKDOWN_DIMENSIONS], interval, timezone)
     ranked = _rank_sections(sections, k, limit)
     total = F.col("dimension") == "total"
     grouped = ranked.groupBy("hash").agg(
-        F.max(F.when(total, F.col("info"))).alias("info"),
         F.max(F.when(total, F.col("clicks"))).alias("total_clicks"),
         F.max(F.when(total, F.col("unique_visitors"))).alias("total_visitors"),
         F.max(F.when(total, F.col("first_click"))).alias("first_click"),
@@ -350,12 +361,12 @@ def link_report(
         _section_array("device", {"device_type": "key1", "os": "key2", "browser": "key3"}).alias("top_devices"),
         _section_array("browser", {"browser": "key1", "browser_version": "key2"}).alias("top_browsers"),
     )
-    return grouped.select(
+    return grouped.join(link_info(clicks), "hash").select(
         "hash",
         F.struct(
-            F.col("info.short_code").alias("short_code"),
-            F.col("info.domain").alias("domain"),
-            F.col("info.target_url").alias("target_url"),
+            F.col("short_code").alias("short_code"),
+            F.col("domain").alias("domain"),
+            F.col("target_url").alias("target_url"),
         ).alias("link_info"),
         F.struct(
             F.col("total_clicks").alias("total_clicks"),
