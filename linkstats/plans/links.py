@@ -66,32 +66,35 @@ def validate_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.validation_report(inputs.table(spark, data_dir, "link_deletes"), "delete")
 
 
-def _apply(spark: SparkSession, job: str, outcomes: DataFrame, apply) -> tuple[DataFrame, DataFrame]:
+def _apply(spark: SparkSession, job: str, outcomes: DataFrame, apply, save: bool = True) -> tuple[DataFrame, DataFrame]:
     """Write one change step: outcomes first (split by success), then the new
     snapshot built from the written outcomes, so the lookups behind the
-    outcomes run once and the snapshot's lineage starts at a stored table.
-    Returns ``(new_links, outcomes)`` read back."""
+    outcomes run once.  With ``save=False`` the snapshot stays a plan over
+    the input and the written outcomes, for a later step to build on.
+    Returns ``(new_links, outcomes)``, outcomes read back."""
     base = new_output_path(spark, job)
     written = _write_outcomes(outcomes, f"{base}/outcomes")
+    if not save:
+        return apply(written), written
     save_links(apply(written), f"{base}/snapshot")
     return read_links(spark, f"{base}/snapshot"), written
 
 
-def _create(spark: SparkSession, data_dir: str, job: str, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _create(spark: SparkSession, data_dir: str, job: str, links: DataFrame, save: bool = True) -> tuple[DataFrame, DataFrame]:
     creates = inputs.table(spark, data_dir, "link_creates")
     outcomes = ops.create_outcomes(links, creates, inputs.AS_OF, CODE_SEED)
-    return _apply(spark, job, outcomes, lambda o: ops.apply_creates(links, creates, o, inputs.AS_OF))
+    return _apply(spark, job, outcomes, lambda o: ops.apply_creates(links, creates, o, inputs.AS_OF), save)
 
 
-def _update(spark: SparkSession, data_dir: str, job: str, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _update(spark: SparkSession, data_dir: str, job: str, links: DataFrame, save: bool = True) -> tuple[DataFrame, DataFrame]:
     patches = inputs.table(spark, data_dir, "link_patches")
     outcomes = ops.update_outcomes(links, patches)
-    return _apply(spark, job, outcomes, lambda o: ops.apply_updates(links, patches, o, inputs.AS_OF))
+    return _apply(spark, job, outcomes, lambda o: ops.apply_updates(links, patches, o, inputs.AS_OF), save)
 
 
-def _delete(spark: SparkSession, data_dir: str, job: str, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _delete(spark: SparkSession, data_dir: str, job: str, links: DataFrame, save: bool = True) -> tuple[DataFrame, DataFrame]:
     outcomes = ops.delete_outcomes(links, inputs.table(spark, data_dir, "link_deletes"))
-    return _apply(spark, job, outcomes, lambda o: ops.apply_deletes(links, o, inputs.AS_OF))
+    return _apply(spark, job, outcomes, lambda o: ops.apply_deletes(links, o, inputs.AS_OF), save)
 
 
 def create_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,14 +149,20 @@ def change_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_upkeep_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import, create, update, delete, then sweep; each step reads the previous
-    step's written snapshot.  Returns the final snapshot."""
-    links = import_links(spark, data_dir)
-    links, _ = _create(spark, data_dir, "upkeep_create", links)
-    links, _ = _update(spark, data_dir, "upkeep_update", links)
-    links, _ = _delete(spark, data_dir, "upkeep_delete", links)
+    """Import, create, update, delete, then sweep, each step on the previous
+    step's snapshot; returns the final snapshot.
+
+    Every step writes its outcomes (small, one row per change record) before
+    the next step runs, and the next snapshot is the input plus joins with
+    those written outcomes.  So no step recomputes an earlier lookup, and
+    the link table, the large side, is written once: the final snapshot.
+    """
+    links = inputs.links(spark, data_dir)
+    links, _ = _create(spark, data_dir, "upkeep_create", links, save=False)
+    links, _ = _update(spark, data_dir, "upkeep_update", links, save=False)
+    links, _ = _delete(spark, data_dir, "upkeep_delete", links, save=False)
     new_links, swept = ops.expire_links(links, inputs.AS_OF)
     base = new_output_path(spark, "upkeep_expire")
-    save_links(new_links, f"{base}/snapshot")
     swept.write.mode("errorifexists").parquet(f"{base}/swept")
+    save_links(new_links, f"{base}/snapshot")
     return read_links(spark, f"{base}/snapshot")
