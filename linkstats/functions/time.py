@@ -34,13 +34,14 @@ def utc_date(ts_ms: Column) -> Column:
     return F.to_date(utc_wall_clock(ts_ms))
 
 
-def time_label(ts_ms: Column, interval: str = "day", timezone: str = "UTC") -> Column:
+def time_label(ts_ms: Column, interval: str = "day", timezone: str = "UTC", iso_year: bool = False) -> Column:
     """Bucket label of an instant.
 
     ``hour``: ``YYYY-MM-DD HH:00:00``; ``day``: ``YYYY-MM-DD``; ``month``:
     ``YYYY-MM``; ``week``: calendar year, ``-W`` and the two-digit ISO week
     number of the local date (so 2026-12-31 is ``2026-W53`` and 2027-01-01 is
-    ``2027-W53``).
+    ``2027-W53``), or with ``iso_year`` the ISO week-numbering year instead
+    (2027-01-01 is then ``2026-W53``).
     """
     if interval not in INTERVALS:
         raise ValueError(f"interval must be one of {INTERVALS}, got {interval!r}")
@@ -52,4 +53,5 @@ def time_label(ts_ms: Column, interval: str = "day", timezone: str = "UTC") -> C
     if interval == "month":
         return F.substring(text, 1, 7)
     day = F.to_date(local_wall_clock(ts_ms, timezone))
-    return F.format_string("%04d-W%02d", F.year(day), F.weekofyear(day))
+    year = F.extract(F.lit("YEAROFWEEK"), day) if iso_year else F.year(day)
+    return F.format_string("%04d-W%02d", year, F.weekofyear(day))

@@ -121,6 +121,11 @@ def operating_systems(clicks: DataFrame, limit: int = DEFAULT_LIMIT, offset: int
     return ranked_breakdown(clicks, ["os"], limit, offset)
 
 
+def top_languages(clicks: DataFrame, limit: int = DEFAULT_LIMIT, offset: int = 0) -> DataFrame:
+    """Visitor languages (from Accept-Language) by clicks."""
+    return ranked_breakdown(clicks, ["language"], limit, offset)
+
+
 def overview(clicks: DataFrame) -> DataFrame:
     """One row: total clicks (0 when empty), distinct visitors, links and countries."""
     return clicks.agg(
@@ -137,10 +142,12 @@ def timeseries(
     timezone: str = "UTC",
     limit: int = DEFAULT_LIMIT,
     offset: int = 0,
+    iso_year: bool = False,
 ) -> DataFrame:
     """Both measures per time bucket, labels ascending, the earliest buckets
-    kept.  No gap filling."""
-    labelled = clicks.withColumn("time_label", time_label(F.col("ts_ms"), interval, timezone))
+    kept.  No gap filling.  ``iso_year`` labels weeks with the ISO
+    week-numbering year instead of the calendar year."""
+    labelled = clicks.withColumn("time_label", time_label(F.col("ts_ms"), interval, timezone, iso_year))
     agg = labelled.groupBy("time_label").agg(clicks_measure(), visitors_measure())
     out = agg.orderBy("time_label").limit(offset + limit)
     if offset:
@@ -206,6 +213,13 @@ def _latest() -> Column:
     return F.struct("ts_ms", "request_id")
 
 
+def for_links(clicks: DataFrame, hashes: DataFrame | None) -> DataFrame:
+    """Clicks of the links listed in ``hashes`` (a DataFrame with a ``hash``
+    column), or all clicks when ``hashes`` is None.  A semi-join: the list
+    is broadcast when its statistics prove it small."""
+    return clicks if hashes is None else clicks.join(hashes.select("hash").distinct(), "hash", "left_semi")
+
+
 def link_info(clicks: DataFrame) -> DataFrame:
     """Per link: ``short_code``, ``domain`` and ``target_url`` of its latest
     click (greatest ts_ms, then request_id).
@@ -288,9 +302,10 @@ def _rank_sections(sections: DataFrame, k: int, series_limit: int) -> DataFrame:
     return ranked.where(keep)
 
 
-def link_overview(clicks: DataFrame) -> DataFrame:
+def link_overview(clicks: DataFrame, hashes: DataFrame | None = None) -> DataFrame:
     """Per link with clicks: totals, first and last click, and the code,
-    domain and target of its latest click."""
+    domain and target of its latest click.  ``hashes`` restricts the links."""
+    clicks = for_links(clicks, hashes)
     totals = clicks.groupBy("hash").agg(
         clicks_measure().alias("total_clicks"),
         visitors_measure(),
@@ -303,19 +318,23 @@ def link_overview(clicks: DataFrame) -> DataFrame:
 
 
 def link_timeseries(
-    clicks: DataFrame, interval: str = "day", timezone: str = "UTC", limit: int = DEFAULT_LIMIT
+    clicks: DataFrame,
+    interval: str = "day",
+    timezone: str = "UTC",
+    limit: int = DEFAULT_LIMIT,
+    hashes: DataFrame | None = None,
 ) -> DataFrame:
     """Both measures per (link, bucket); the earliest ``limit`` buckets per link."""
-    labelled = clicks.withColumn("time_label", time_label(F.col("ts_ms"), interval, timezone))
+    labelled = for_links(clicks, hashes).withColumn("time_label", time_label(F.col("ts_ms"), interval, timezone))
     agg = labelled.groupBy("hash", "time_label").agg(clicks_measure(), visitors_measure())
     pos = F.row_number().over(Window.partitionBy("hash").orderBy("time_label"))
     return agg.withColumn("_pos", pos).where(F.col("_pos") <= limit).drop("_pos")
 
 
-def link_breakdowns(clicks: DataFrame, k: int = BREAKDOWN_K) -> DataFrame:
+def link_breakdowns(clicks: DataFrame, k: int = BREAKDOWN_K, hashes: DataFrame | None = None) -> DataFrame:
     """Per link, the top ``k`` countries, referrers (direct excluded), device
     combinations and browser versions by clicks."""
-    s = _rank_sections(_link_sections(clicks, BREAKDOWN_DIMENSIONS, "day", "UTC"), k, 0)
+    s = _rank_sections(_link_sections(for_links(clicks, hashes), BREAKDOWN_DIMENSIONS, "day", "UTC"), k, 0)
     return s.select(
         "hash", "dimension", F.col("rank").cast("int").alias("rank"), "key1", "key2", "key3",
         "clicks", "unique_visitors",
@@ -339,14 +358,17 @@ def link_report(
     timezone: str = "UTC",
     limit: int = DEFAULT_LIMIT,
     k: int = BREAKDOWN_K,
+    hashes: DataFrame | None = None,
 ) -> DataFrame:
     """One nested row per link with clicks: link info, overview, time series
     and the four top-``k`` breakdowns.  Empty sections are empty arrays.
+    ``hashes`` restricts the links.
 
     The measures are one expanded hash aggregation and one ranking, joined
     per link with the latest link fields; every array is bounded (``limit``
     labels, ``k`` entries).
     """
+    clicks = for_links(clicks, hashes)
     sections = _link_sections(clicks, ["total", "series", *BREAKDOWN_DIMENSIONS], interval, timezone)
     ranked = _rank_sections(sections, k, limit)
     total = F.col("dimension") == "total"

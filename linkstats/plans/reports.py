@@ -29,6 +29,11 @@ def top_countries_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_countries(clicks, limit=5, offset=2)
 
 
+def top_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitor languages ranked by clicks, with unique visitors."""
+    return ops.top_languages(inputs.clicks(spark, data_dir))
+
+
 def top_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_referrers(inputs.clicks(spark, data_dir))
 

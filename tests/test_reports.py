@@ -116,3 +116,11 @@ def test_dashboard_against_python(spark, small):
         browsers[r["browser"]] = browsers.get(r["browser"], 0) + r["sample_interval"]
     assert out["browsers"] == browsers
     assert out["active_links"] == inputs.links(spark, small).where("not is_deleted").count()
+
+
+def test_iso_year_option_and_link_restriction(spark):
+    df = clicks(spark, [{"ts_ms": ms(2027, 1, 1), "hash": "a"}, {"ts_ms": ms(2027, 1, 1), "hash": "b"}])
+    assert [r["time_label"] for r in ops.timeseries(df, "week", iso_year=True).collect()] == ["2026-W53"]
+    only_a = spark.createDataFrame([("a",)], "hash string")
+    assert [r["hash"] for r in ops.link_report(df, hashes=only_a).collect()] == ["a"]
+    assert [r["hash"] for r in ops.link_overview(df, hashes=only_a).collect()] == ["a"]
