@@ -79,6 +79,7 @@ def _top(agg: DataFrame, ordering: Sequence[Column], limit: int, offset: int) ->
     if limit < 0 or offset < 0:
         raise ValueError("limit and offset must be non-negative")
     top = agg.orderBy(*ordering).limit(offset + limit)
+    # An unpartitioned window, but over at most offset + limit rows.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*ordering)))
     return ranked.where(F.col("rank") > offset) if offset else ranked
 

@@ -53,8 +53,9 @@ def check_link_keys(links: DataFrame) -> DataFrame:
 
     One row per duplicated key value: ``key_name`` (``hash`` or
     ``code_domain``), ``key_value``, ``n_rows`` and the ascending ``ids``.
-    Both keys are checked in one pass over the table (``Expand`` then one
-    aggregation), so the table is read once.
+    Both keys come from one pass over the table.  Keys are counted first
+    with a hash aggregate; ids are gathered only for the keys held more
+    than once, so no array is built for the (normally all) unique keys.
     """
     keyed = links.select(
         F.col("id"),
@@ -68,8 +69,13 @@ def check_link_keys(links: DataFrame) -> DataFrame:
             )
         ).alias("k"),
     ).select("k.key_name", "k.key_value", "id")
-    return (
+    repeated = (
         keyed.groupBy("key_name", "key_value")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.array_sort(F.collect_list("id")).alias("ids"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
         .where(F.col("n_rows") > 1)
     )
+    return (
+        keyed.join(repeated, ["key_name", "key_value"], "left_semi")
+        .groupBy("key_name", "key_value")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.array_sort(F.collect_list("id")).alias("ids"))
+    )

@@ -7,6 +7,7 @@ from linkstats.functions.keys import base62, code_length, drawn_code
 from linkstats.operators import links as ops
 from linkstats.plans import inputs
 from linkstats.plans import links as jobs
+from linkstats.sources.links import check_link_keys
 from linkstats.sources.schemas import LINK_CREATES, LINK_DELETES, LINK_PATCHES
 from tests.helpers import as_dicts, frame, links
 
@@ -172,3 +173,12 @@ def test_change_summary_counts_every_record(spark, small):
     for kind, table in (("create", "link_creates"), ("update", "link_patches"), ("delete", "link_deletes")):
         assert out[kind]["total"] == inputs.table(spark, small, table).count()
         assert out[kind]["success"] + out[kind]["failed"] == out[kind]["total"]
+
+
+def test_key_check_reports_only_repeated_keys(spark):
+    rows = links(spark, [{"short_code": "a"}, {"short_code": "b"}, {"short_code": "c"}])
+    dup = rows.withColumn("id", F.col("id") + 10).where("short_code = 'a'")
+    same_pair = rows.where("short_code = 'b'").withColumn("id", F.lit(20).cast("long")).withColumn("hash", F.lit("other"))
+    out = {(r["key_name"], r["key_value"]): (r["n_rows"], r["ids"]) for r in check_link_keys(rows.unionByName(dup).unionByName(same_pair)).collect()}
+    assert out == {("hash", h("s.example", "a")): (2, [1, 11]), ("code_domain", "s.example:a"): (2, [1, 11]),
+                   ("code_domain", "s.example:b"): (2, [2, 20])}
