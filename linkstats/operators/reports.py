@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkstats.functions.time import DAY_MS, time_label, utc_date
+from linkstats.functions.time import DAY_MS, time_label
 
 DEFAULT_LIMIT = 100
 BREAKDOWN_K = 10

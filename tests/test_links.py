@@ -1,6 +1,5 @@
 import hashlib
 
-import pytest
 from pyspark.sql import functions as F
 
 from linkstats.functions.keys import base62, code_length, drawn_code
