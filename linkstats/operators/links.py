@@ -326,6 +326,42 @@ def allocate_codes(
     )
 
 
+def create_claims(links: DataFrame, creates: DataFrame, seed: int = 0) -> DataFrame:
+    """Validated create records with their resolved code claim.
+
+    Each record carries its own candidates (its custom code as attempt 0, or
+    the drawn codes), exploded in place; one broadcast lookup against the
+    link table, one ownership window by hash and one pick window by ``seq``
+    give one row per record with ``attempt, short_code, hash`` and ``_ok``.
+    """
+    v = validate_changes(creates, "create")
+    custom = F.array(F.struct(
+        F.lit(0).alias("attempt"), F.col("custom_code").alias("short_code"),
+        link_hash(F.col("domain"), F.col("custom_code")).alias("hash"),
+    ))
+    candidates = (
+        F.when(~F.col("valid"), F.array().cast("array<struct<attempt:int,short_code:string,hash:string>>"))
+        .when(F.col("custom_code").isNotNull(), custom)
+        .otherwise(_drawn_candidates(seed, MAX_ATTEMPTS))
+    )
+    return _claim(v.select("*", F.inline_outer(candidates)), links)
+
+
+def allocated_codes(links: DataFrame, creates: DataFrame, seed: int = 0) -> DataFrame:
+    """Generated codes of the valid create records without a custom code,
+    as :func:`allocate_codes` reports them, with the batch's custom codes
+    reserved first."""
+    claims = create_claims(links, creates, seed).where(F.col("valid") & F.col("custom_code").isNull())
+    ok = F.col("_ok")
+    return claims.select(
+        "seq",
+        F.when(ok, F.col("short_code")).alias("short_code"),
+        F.when(ok, F.col("hash")).alias("hash"),
+        F.when(ok, F.col("attempt")).otherwise(F.lit(MAX_ATTEMPTS)).cast("int").alias("attempt"),
+        ok.alias("success"),
+    )
+
+
 def create_outcomes(links: DataFrame, creates: DataFrame, as_of: int, seed: int = 0) -> DataFrame:
     """Outcome per create record ``(seq, domain, url, custom_code, expires_at,
     user_id, attribute)``.
@@ -338,23 +374,9 @@ def create_outcomes(links: DataFrame, creates: DataFrame, as_of: int, seed: int
     expires_at``; a failed record's ``hash`` is its custom code or
     ``unknown``.
 
-    Plan: each record carries its own candidates (its custom code as attempt
-    0, or the drawn codes), exploded in place; one broadcast lookup against
-    the link table, one ownership window by hash and one pick window by
-    ``seq``; no union or join back.
+    Plan: :func:`create_claims`, then one projection; no union or join back.
     """
-    v = validate_changes(creates, "create")
-    custom = F.array(F.struct(
-        F.lit(0).alias("attempt"), F.col("custom_code").alias("short_code"),
-        link_hash(F.col("domain"), F.col("custom_code")).alias("hash"),
-    ))
-    candidates = (
-        F.when(~F.col("valid"), F.array().cast("array<struct<attempt:int,short_code:string,hash:string>>"))
-        .when(F.col("custom_code").isNotNull(), custom)
-        .otherwise(_drawn_candidates(seed, MAX_ATTEMPTS))
-    )
-    exploded = v.select("*", F.inline_outer(candidates))
-    judged = _claim(exploded, links)
+    judged = create_claims(links, creates, seed)
     error = (
         F.when(~F.col("valid"), F.concat(F.lit("invalid: "), F.array_join(F.col("broken"), ",")))
         .when(F.col("custom_code").isNotNull() & ~F.col("_ok"),

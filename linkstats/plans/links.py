@@ -105,13 +105,7 @@ def create_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generated codes for the valid create records without a custom code."""
-    creates = ops.validate_changes(inputs.table(spark, data_dir, "link_creates"), "create")
-    links = inputs.links(spark, data_dir)
-    custom = creates.where(F.col("valid") & F.col("custom_code").isNotNull()).select(
-        F.sha2(F.concat(F.col("domain"), F.lit(":"), F.col("custom_code")), 256).alias("hash")
-    )
-    rows = creates.where(F.col("valid") & F.col("custom_code").isNull()).select("seq", "domain")
-    return ops.allocate_codes(rows, links, custom, CODE_SEED)
+    return ops.allocated_codes(inputs.links(spark, data_dir), inputs.table(spark, data_dir, "link_creates"), CODE_SEED)
 
 
 def update_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -181,3 +181,14 @@ def test_key_check_reports_only_repeated_keys(spark):
     out = {(r["key_name"], r["key_value"]): (r["n_rows"], r["ids"]) for r in check_link_keys(rows.unionByName(dup).unionByName(same_pair)).collect()}
     assert out == {("hash", h("s.example", "a")): (2, [1, 11]), ("code_domain", "s.example:a"): (2, [1, 11]),
                    ("code_domain", "s.example:b"): (2, [2, 20])}
+
+
+def test_allocation_job_agrees_with_create_outcomes(spark, small):
+    codes = {r["seq"]: r for r in jobs.allocate_codes(spark, small).collect()}
+    created = {r["seq"]: r for r in jobs.create_links(spark, small).collect()}
+    assert codes
+    for seq, code in codes.items():
+        assert code["success"] == created[seq]["success"]
+        if code["success"]:
+            assert (code["short_code"], code["hash"]) == (created[seq]["short_code"], created[seq]["hash"])
+            assert len(code["short_code"]) == 8 + (code["attempt"] - 1) // 5
