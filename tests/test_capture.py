@@ -1,4 +1,5 @@
 import hashlib
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -174,3 +175,13 @@ def test_preview_pages(spark):
     assert out[2]["status"] == 200 and "<a " not in out[2]["page"]
     assert [(out[i]["status"], out[i]["reason"]) for i in (3, 4, 5)] == [(404, "expired"), (404, "not_found"), (400, "blank")]
     assert out[3]["page"] is None
+
+
+def test_capture_of_odd_rows_fills_every_column(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables next to the scale folders")
+    clicks = ops.capture_clicks(inputs.requests(spark, odd), inputs.links(spark, odd))
+    nulls = clicks.select([F.count_if(F.col(c).isNull()).alias(c) for c in CLICK_COLUMNS]).collect()[0].asDict()
+    assert not any(nulls.values()), nulls
+    assert clicks.count() == clicks.select("request_id").distinct().count()
