@@ -6,7 +6,7 @@ writes one outcome per change record next to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkstats.operators import links as ops
@@ -120,12 +120,26 @@ def delete_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot
 
 
+def _write_sweep(spark: SparkSession, swept: DataFrame, path: str) -> int:
+    """Write the swept links and a one-row summary with their count.
+
+    The count is observed while the list is written, so it costs no extra
+    pass over the table.
+    """
+    observed = Observation("sweep")
+    swept.observe(observed, F.count(F.lit(1)).alias("deleted_count")).write.mode("errorifexists").parquet(f"{path}/swept")
+    count = int(observed.get["deleted_count"])
+    spark.createDataFrame([(inputs.AS_OF, count)], "as_of long, deleted_count long").coalesce(1).write.json(f"{path}/summary")
+    return count
+
+
 def expire_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sweep expired links; writes the new snapshot and the swept list, returns the swept list."""
+    """Sweep expired links; writes the new snapshot, the swept list and the
+    swept count; returns the swept list."""
     new_links, swept = ops.expire_links(inputs.links(spark, data_dir), inputs.AS_OF)
     base = new_output_path(spark, "expire_links")
     save_links(new_links, f"{base}/snapshot")
-    swept.write.mode("errorifexists").parquet(f"{base}/swept")
+    _write_sweep(spark, swept, base)
     return spark.read.parquet(f"{base}/swept")
 
 
@@ -157,6 +171,6 @@ def link_upkeep_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     links, _ = _delete(spark, data_dir, "upkeep_delete", links, save=False)
     new_links, swept = ops.expire_links(links, inputs.AS_OF)
     base = new_output_path(spark, "upkeep_expire")
-    swept.write.mode("errorifexists").parquet(f"{base}/swept")
+    _write_sweep(spark, swept, base)
     save_links(new_links, f"{base}/snapshot")
     return read_links(spark, f"{base}/snapshot")
