@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_MS = 86_400_000
-HOUR_MS = 3_600_000
 INTERVALS = ("hour", "day", "week", "month")
 
 

@@ -40,8 +40,3 @@ def new_output_path(spark: SparkSession, job: str) -> str:
     """A fresh, not yet existing folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/linkstats/{job}/{uuid.uuid4().hex}"
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write under the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")

@@ -8,7 +8,6 @@ report.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
     BinaryType,
     BooleanType,
     DateType,
@@ -96,8 +95,6 @@ OUTCOMES = _struct(
 SLUG_REPLIES = _struct(("url", S), ("draw", IntegerType()), ("response", S))
 SLUG_MEMO = _struct(("url", S), ("slug", S), ("confidence", D), ("cached_at", L))
 
-VALIDATION = _struct(("seq", L), ("valid", B), ("broken", ArrayType(S)))
-
 TABLES = {
     "links": RAW_LINKS,
     "requests": REQUESTS,

@@ -172,6 +172,9 @@ def test_change_summary_counts_every_record(spark, small):
     for kind, table in (("create", "link_creates"), ("update", "link_patches"), ("delete", "link_deletes")):
         assert out[kind]["total"] == inputs.table(spark, small, table).count()
         assert out[kind]["success"] + out[kind]["failed"] == out[kind]["total"]
+    deleted = ops.delete_outcomes(inputs.links(spark, small), inputs.table(spark, small, "link_deletes"))
+    successes, failures = ops.split_outcomes(deleted)
+    assert (successes.count(), failures.count()) == (out["delete"]["success"], out["delete"]["failed"])
 
 
 def test_key_check_reports_only_repeated_keys(spark):
