@@ -38,14 +38,17 @@ def import_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_link_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link rows that break uniqueness of the hash or of the (code, domain) pair."""
     return key_violations(inputs.links(spark, data_dir))
 
 
 def list_active_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links not soft-deleted, expired ones not yet swept included."""
     return ops.list_links(inputs.links(spark, data_dir), deleted=False)
 
 
 def list_deleted_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Soft-deleted links."""
     return ops.list_links(inputs.links(spark, data_dir), deleted=True)
 
 
@@ -55,14 +58,17 @@ def list_owner_links_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_creates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules broken by each create record."""
     return ops.validation_report(inputs.table(spark, data_dir, "link_creates"), "create")
 
 
 def validate_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules broken by each update record."""
     return ops.validation_report(inputs.table(spark, data_dir, "link_patches"), "patch")
 
 
 def validate_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules broken by each delete record."""
     return ops.validation_report(inputs.table(spark, data_dir, "link_deletes"), "delete")
 
 
