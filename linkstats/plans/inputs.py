@@ -17,12 +17,15 @@ def links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw redirect request log."""
     return read_table(spark, data_dir, "requests")
 
 
 def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored click log, named layout."""
     return read_table(spark, data_dir, "click_log")
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Any other input table, with its declared schema."""
     return read_table(spark, data_dir, name)
