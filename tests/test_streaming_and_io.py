@@ -86,3 +86,42 @@ def test_export_manifest_counts_written_rows(spark, small):
         F.col("ts_ms").between(capture_jobs.EXPORT_START_MS, capture_jobs.EXPORT_END_MS)
     ).count()
     assert manifest["record_count"] == expected and manifest["export_date"] == inputs.AS_OF
+
+
+def test_live_traffic_restart_adds_no_duplicates(spark, small):
+    """Two runs over a growing request folder, restarted from the same
+    checkpoints, give the windows and log of one run over everything."""
+    from linkstats.streaming.realtime import live_clicks
+
+    folder = tempfile.mkdtemp(prefix="live-")
+    reqs = inputs.requests(spark, small)
+    links = inputs.links(spark, small)
+    src = os.path.join(folder, "in")
+    log, windows = os.path.join(folder, "log"), os.path.join(folder, "windows")
+
+    def run():
+        stream = spark.readStream.schema(REQUESTS).option("maxFilesPerTrigger", 1).parquet(src + "/*")
+        capture = stream_clicks(stream, links, log, os.path.join(folder, "cp-capture"))
+        stream2 = spark.readStream.schema(REQUESTS).option("maxFilesPerTrigger", 1).parquet(src + "/*")
+        live = start_changelog(windowed_traffic(live_clicks(stream2, links), watermarked=True), windows, os.path.join(folder, "cp-windows"))
+        capture.awaitTermination()
+        live.awaitTermination()
+
+    ordered = reqs.orderBy("ts_ms")
+    cut = ordered.select(F.percentile_approx("ts_ms", 0.5)).collect()[0][0]
+    reqs.where(F.col("ts_ms") <= cut).coalesce(1).write.parquet(os.path.join(src, "1"))
+    run()
+    reqs.where(F.col("ts_ms") > cut).coalesce(1).write.parquet(os.path.join(src, "2"))
+    run()
+    expected = ops.capture_clicks(reqs, links)
+    assert _sorted(read_clicks(spark, log)) == _sorted(expected)
+    got = {r["window_start"]: (r["clicks"], r["active_visitors"]) for r in read_windows(spark, windows).collect()}
+    hour = 3_600_000
+    want = {}
+    for r in expected.select("ts_ms", "sample_interval", "ip").collect():
+        first = (r["ts_ms"] // hour) * hour
+        for k in range(24):
+            c, ips = want.setdefault(first - k * hour, [0, set()])
+            want[first - k * hour][0] = c + r["sample_interval"]
+            ips.add(r["ip"])
+    assert got == {w: (c, len(ips)) for w, (c, ips) in want.items()}
