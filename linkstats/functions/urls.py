@@ -116,12 +116,28 @@ def with_url_parts(df: DataFrame, url: str, valid: str, host: str) -> DataFrame:
     return df.drop(*tmp)
 
 
+# Plain http(s) URLs whose host is dot-separated ASCII labels ending in a
+# label that starts with a letter, followed directly by a path, query,
+# fragment or the end: for these the host is simply the lower-cased match.
+# Anything else (spaces, credentials, ports, trailing dots, other schemes,
+# non-ASCII) goes through the full parse.
+_PLAIN_HTTP_HOST = r"^(?i:https?)://([A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z][A-Za-z0-9-]*)(?:[/?#]|$)"
+
+
 def with_referrer_host(df: DataFrame, referer: str, out: str) -> DataFrame:
     """Add ``out``: the referrer's host, or ``direct`` when missing,
-    unparsable or hostless."""
-    v, h = f"_rv_{out}", f"_rh_{out}"
-    df = with_url_parts(df, referer, v, h)
-    return df.withColumn(out, F.when(F.col(v) & (F.col(h) != ""), F.col(h)).otherwise(F.lit("direct"))).drop(v, h)
+    unparsable or hostless.
+
+    Most referrers are plain ``http(s)://host/...``; one anchored regex
+    settles those, and only the rest enter the full parse (whose steps
+    return at once on null input).
+    """
+    fast, url, v, h = f"_rf_{out}", f"_ru_{out}", f"_rv_{out}", f"_rh_{out}"
+    df = df.withColumn(fast, F.nullif(F.lower(F.regexp_extract(F.col(referer), _PLAIN_HTTP_HOST, 1)), F.lit("")))
+    df = df.withColumn(url, F.when(F.col(fast).isNull(), F.col(referer)))
+    df = with_url_parts(df, url, v, h)
+    host = F.coalesce(F.col(fast), F.when(F.col(v) & (F.col(h) != ""), F.col(h)), F.lit("direct"))
+    return df.withColumn(out, host).drop(fast, url, v, h)
 
 
 def is_http_url(url: Column) -> Column:

@@ -185,3 +185,21 @@ def test_capture_of_odd_rows_fills_every_column(spark, data_root):
     nulls = clicks.select([F.count_if(F.col(c).isNull()).alias(c) for c in CLICK_COLUMNS]).collect()[0].asDict()
     assert not any(nulls.values()), nulls
     assert clicks.count() == clicks.select("request_id").distinct().count()
+
+
+def test_plain_referrer_shortcut_equals_full_parse(spark, medium):
+    from linkstats.functions.urls import with_referrer_host, with_url_parts
+
+    refs = inputs.requests(spark, medium).select("referer").distinct()
+    extra = spark.createDataFrame(
+        [(r,) for r in ["https://a.b.", "https://A.B.example/x", "http://x.y.z?q", "https://1.2.3.4/", "https://a..b/",
+                        "https://a.b#f", "https://a.b:8080/", "https://u@a.b/", "https://a.b\\\\c", "https://0x1.ab/"]],
+        "referer string",
+    )
+    refs = refs.unionByName(extra)
+    short = with_referrer_host(refs, "referer", "host")
+    full = with_url_parts(refs, "referer", "valid", "h").select(
+        "referer", F.when(F.col("valid") & (F.col("h") != ""), F.col("h")).otherwise(F.lit("direct")).alias("host")
+    )
+    diff = short.select("referer", "host").exceptAll(full).collect()
+    assert not diff, diff[:5]
