@@ -15,6 +15,7 @@ per window at a small relative error.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -79,8 +80,12 @@ def start_changelog(windows: DataFrame, path: str, checkpoint: str, available_no
 
 
 def read_windows(spark: SparkSession, path: str) -> DataFrame:
-    """Current state: the latest version of each window in the changelog."""
-    log = spark.read.schema(WINDOW_SCHEMA).parquet(path)
+    """Current state: the latest version of each window in the changelog
+    (no rows before the first micro-batch has run)."""
+    try:
+        log = spark.read.schema(WINDOW_SCHEMA).parquet(path)
+    except AnalysisException:
+        log = spark.createDataFrame([], WINDOW_SCHEMA)
     latest = F.max_by(F.struct("window_end", "clicks", "active_visitors"), F.col("batch_id"))
     return log.groupBy("window_start").agg(latest.alias("w")).select(
         "window_start", "w.window_end", "w.clicks", "w.active_visitors"

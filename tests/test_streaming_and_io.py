@@ -125,3 +125,17 @@ def test_live_traffic_restart_adds_no_duplicates(spark, small):
             want[first - k * hour][0] = c + r["sample_interval"]
             ips.add(r["ip"])
     assert got == {w: (c, len(ips)) for w, (c, ips) in want.items()}
+
+
+def test_streams_with_no_clicks_return_empty_results(spark):
+    folder = tempfile.mkdtemp(prefix="empty-")
+    src = os.path.join(folder, "in")
+    spark.createDataFrame([], REQUESTS).write.parquet(os.path.join(src, "1"))
+    links = spark.createDataFrame([], "id long, url string, user_id string, expires_at long, hash string, short_code string, "
+                                  "domain string, attribute string, created_at long, updated_at long, is_deleted boolean")
+    stream = spark.readStream.schema(REQUESTS).parquet(src + "/*")
+    stream_clicks(stream, links, os.path.join(folder, "log"), os.path.join(folder, "cp")).awaitTermination()
+    from linkstats.plans.streaming import read_capture_log
+
+    assert read_capture_log(spark, os.path.join(folder, "log")).count() == 0
+    assert read_windows(spark, os.path.join(folder, "nothing")).count() == 0
