@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkstats.sources.schemas import LINK_COLUMNS, LINKS
+from linkstats.sources.schemas import LINK_COLUMNS, LINKS, RAW_LINKS
 
 
 def import_links(raw: DataFrame) -> DataFrame:
@@ -38,6 +38,11 @@ def import_links(raw: DataFrame) -> DataFrame:
     )
 
 
+def load_links(spark, path: str) -> DataFrame:
+    """Read a raw link export at ``path`` with its declared schema and import it."""
+    return import_links(spark.read.schema(RAW_LINKS).parquet(path))
+
+
 def save_links(links: DataFrame, path: str) -> None:
     """Write a link snapshot to a new folder (fails if the folder exists)."""
     links.select(*LINK_COLUMNS).write.mode("errorifexists").parquet(path)

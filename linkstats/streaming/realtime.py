@@ -79,6 +79,21 @@ def start_changelog(windows: DataFrame, path: str, checkpoint: str, available_no
     return writer.start()
 
 
+def stream_realtime(
+    click_stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    slide: str = "1 hour",
+    watermark: str = "10 minutes",
+    approximate: bool = False,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start keeping sliding 24-hour clicks and active visitors of a click
+    stream in the changelog at ``path``; read it with :func:`read_windows`."""
+    windows = windowed_traffic(click_stream, "24 hours", slide, watermark, approximate)
+    return start_changelog(windows, path, checkpoint, available_now)
+
+
 def read_windows(spark: SparkSession, path: str) -> DataFrame:
     """Current state: the latest version of each window in the changelog
     (no rows before the first micro-batch has run)."""

@@ -139,3 +139,14 @@ def test_streams_with_no_clicks_return_empty_results(spark):
 
     assert read_capture_log(spark, os.path.join(folder, "log")).count() == 0
     assert read_windows(spark, os.path.join(folder, "nothing")).count() == 0
+
+
+def test_scan_and_load_entry_points(spark, small):
+    from linkstats.sources.clicks import scan_clicks
+    from linkstats.sources.links import load_links
+
+    slots = scan_clicks(spark, os.path.join(small, "click_slots.parquet"), layout="slots")
+    assert slots.columns == CLICK_COLUMNS and slots.count() == inputs.table(spark, small, "click_slots").count()
+    named = scan_clicks(spark, os.path.join(small, "click_log.parquet"))
+    assert named.count() == inputs.clicks(spark, small).count()
+    assert sorted(load_links(spark, os.path.join(small, "links.parquet")).collect()) == sorted(inputs.links(spark, small).collect())
