@@ -11,7 +11,8 @@ partitions are pruned.  Aggregations are partial (map-side) before their
 shuffle, which also absorbs hot links.  Top-k uses ``orderBy().limit()``
 (``TakeOrderedAndProject``), so only k rows per task reach the final sort;
 ranks are numbered over those k rows only.  Per-link reports expand each click
-into one row per section and aggregate once, instead of scanning per section.
+into one row per section and aggregate once, instead of scanning per section;
+the latest link fields come from a second, narrow per-link aggregate.
 """
 
 from __future__ import annotations
