@@ -5,7 +5,7 @@ Two measures recur everywhere: ``clicks`` is the sum of ``sample_interval``
 ``unique_visitors`` is the exact number of distinct ``ip`` values, which
 cannot be added across groups.
 
-Plans: every report is one scan with column pruning; filters reach the
+Plans: reports scan with column pruning; filters reach the
 Parquet scan, and time ranges also bound ``event_date`` so whole date
 partitions are pruned.  Aggregations are partial (map-side) before their
 shuffle, which also absorbs hot links.  Top-k uses ``orderBy().limit()``
