@@ -65,6 +65,11 @@ def render_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.render_previews(inputs.requests(spark, data_dir), inputs.links(spark, data_dir))
 
 
+def link_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview-crawler requests (social shares) per link and platform."""
+    return ops.link_shares(inputs.requests(spark, data_dir), inputs.links(spark, data_dir))
+
+
 def request_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw requests to a ranking of countries by clicks, in one plan."""
     clicks = ops.capture_clicks(inputs.requests(spark, data_dir), inputs.links(spark, data_dir))
