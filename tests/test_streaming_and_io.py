@@ -150,3 +150,12 @@ def test_scan_and_load_entry_points(spark, small):
     named = scan_clicks(spark, os.path.join(small, "click_log.parquet"))
     assert named.count() == inputs.clicks(spark, small).count()
     assert sorted(load_links(spark, os.path.join(small, "links.parquet")).collect()) == sorted(inputs.links(spark, small).collect())
+
+
+def test_local_folder_missing(tmp_path):
+    from linkstats.session import local_folder_missing
+
+    assert local_folder_missing(str(tmp_path / "nope"))
+    assert not local_folder_missing(str(tmp_path))
+    assert not local_folder_missing("file:" + str(tmp_path))
+    assert not local_folder_missing("s3a://bucket/any")
