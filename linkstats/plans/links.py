@@ -175,8 +175,14 @@ def link_upkeep_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     links, _ = _create(spark, data_dir, "upkeep_create", links, save=False)
     links, _ = _update(spark, data_dir, "upkeep_update", links, save=False)
     links, _ = _delete(spark, data_dir, "upkeep_delete", links, save=False)
-    new_links, swept = ops.expire_links(links, inputs.AS_OF)
-    base = new_output_path(spark, "upkeep_expire")
-    _write_sweep(spark, swept, base)
-    save_links(new_links, f"{base}/snapshot")
+    # The swept list and the final snapshot both read the pre-sweep table:
+    # keep it for those two writes instead of evaluating its plan twice.
+    links = links.persist()
+    try:
+        new_links, swept = ops.expire_links(links, inputs.AS_OF)
+        base = new_output_path(spark, "upkeep_expire")
+        _write_sweep(spark, swept, base)
+        save_links(new_links, f"{base}/snapshot")
+    finally:
+        links.unpersist()
     return read_links(spark, f"{base}/snapshot")
