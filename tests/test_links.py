@@ -195,3 +195,12 @@ def test_allocation_job_agrees_with_create_outcomes(spark, small):
         if code["success"]:
             assert (code["short_code"], code["hash"]) == (created[seq]["short_code"], created[seq]["hash"])
             assert len(code["short_code"]) == 8 + (code["attempt"] - 1) // 5
+
+
+def test_daily_upkeep_equals_the_operator_chain(spark, small):
+    links = inputs.links(spark, small)
+    links, _ = ops.create_links(links, inputs.table(spark, small, "link_creates"), inputs.AS_OF, jobs.CODE_SEED)
+    links, _ = ops.update_links(links, inputs.table(spark, small, "link_patches"), inputs.AS_OF)
+    links, _ = ops.delete_links(links, inputs.table(spark, small, "link_deletes"), inputs.AS_OF)
+    expected, _ = ops.expire_links(links, inputs.AS_OF)
+    assert sorted(jobs.link_upkeep_daily(spark, small).collect()) == sorted(expected.collect())
