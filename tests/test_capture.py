@@ -203,3 +203,14 @@ def test_plain_referrer_shortcut_equals_full_parse(spark, medium):
     )
     diff = short.select("referer", "host").exceptAll(full).collect()
     assert not diff, diff[:5]
+
+
+def test_capture_job_writes_exactly_the_operator_rows(spark, small):
+    from linkstats.plans import capture as jobs
+
+    written = jobs.capture_clicks(spark, small)
+    expected = ops.capture_clicks(inputs.requests(spark, small), inputs.links(spark, small))
+    assert written.columns == CLICK_COLUMNS
+    assert sorted(written.collect()) == sorted(expected.collect())
+    human = jobs.capture_human_sample(spark, small)
+    assert sorted(human.collect()) == sorted(ops.sample_clicks(ops.filter_bots(expected), 0.5, 11, reweight=True).collect())
