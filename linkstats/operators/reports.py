@@ -402,26 +402,32 @@ def link_report(
     )
 
 
-def _period_starts(as_of: int) -> tuple[int, int, int]:
-    day = _ms_to_date(as_of)
+def _period_starts(as_of: int, timezone: str = "UTC") -> tuple[int, int, int]:
+    """Instants (ms) at which ``as_of``'s local day, ISO week and month began."""
+    from zoneinfo import ZoneInfo
+
+    zone = ZoneInfo(timezone)
+    local = _dt.datetime.fromtimestamp(as_of / 1000, tz=_dt.timezone.utc).astimezone(zone)
+    day = local.date()
     week = day - _dt.timedelta(days=day.weekday())
     month = day.replace(day=1)
 
     def ms(d: _dt.date) -> int:
-        return int(_dt.datetime(d.year, d.month, d.day, tzinfo=_dt.timezone.utc).timestamp() * 1000)
+        return int(_dt.datetime(d.year, d.month, d.day, tzinfo=zone).timestamp() * 1000)
 
     return ms(day), ms(week), ms(month)
 
 
-def dashboard_summary(clicks: DataFrame, links: DataFrame, as_of: int) -> DataFrame:
-    """One-row dashboard at ``as_of`` (UTC): active links, totals, clicks
-    since the start of the day, ISO week and month, the device-type split and
-    a map from browser to clicks.  Clicks after ``as_of`` are ignored.
+def dashboard_summary(clicks: DataFrame, links: DataFrame, as_of: int, timezone: str = "UTC") -> DataFrame:
+    """One-row dashboard at ``as_of``: active links, totals, clicks since the
+    start of the day, ISO week and month in ``timezone``, the device-type
+    split and a map from browser to clicks.  Clicks after ``as_of`` are
+    ignored.
 
     The totals are one aggregation; the active-link count and the browser
     map (one entry per browser label, a small set) are scalar subqueries.
     """
-    day_ms, week_ms, month_ms = _period_starts(as_of)
+    day_ms, week_ms, month_ms = _period_starts(as_of, timezone)
     counted = clicks.where(F.col("ts_ms") <= as_of).where(F.col("event_date") <= F.lit(_ms_to_date(as_of)))
     si = F.col("sample_interval")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from linkstats.operators import reports as ops
 from linkstats.plans import inputs
 from tests.helpers import as_dicts, clicks
+from tests.helpers import links as link_rows
 
 
 def ms(*args):
@@ -124,3 +125,13 @@ def test_iso_year_option_and_link_restriction(spark):
     only_a = spark.createDataFrame([("a",)], "hash string")
     assert [r["hash"] for r in ops.link_report(df, hashes=only_a).collect()] == ["a"]
     assert [r["hash"] for r in ops.link_overview(df, hashes=only_a).collect()] == ["a"]
+
+
+def test_dashboard_periods_follow_the_zone(spark):
+    as_of = ms(2026, 12, 1, 3)  # 2026-11-30 22:00 in New York
+    df = clicks(spark, [{"ts_ms": ms(2026, 12, 1, 1)}, {"ts_ms": ms(2026, 11, 30, 4)}, {"ts_ms": ms(2026, 11, 30, 6)}])
+    links_df = link_rows(spark, [{"short_code": "a"}])
+    utc = ops.dashboard_summary(df, links_df, as_of).collect()[0]
+    ny = ops.dashboard_summary(df, links_df, as_of, "America/New_York").collect()[0]
+    assert (utc["clicks_today"], utc["clicks_month"]) == (1, 1)
+    assert (ny["clicks_today"], ny["clicks_month"]) == (2, 3)
