@@ -96,9 +96,12 @@ def list_links(
     df = links.where(F.col("is_deleted") == F.lit(deleted))
     if user_id is not None:
         df = df.where(F.col("user_id") == F.lit(user_id))
-    if limit is None and not offset:
+    if limit is None:
+        if offset:
+            raise ValueError("an offset needs a limit: pages are numbered over offset + limit rows only")
         return df
-    page = df.orderBy("id").limit(offset + (limit if limit is not None else 0)) if limit is not None else df
+    page = df.orderBy("id").limit(offset + limit)
+    # An unpartitioned window, but over at most offset + limit rows.
     ranked = page.withColumn("position", F.row_number().over(Window.orderBy("id")).cast("long"))
     return ranked.where(F.col("position") > offset)
 
