@@ -64,3 +64,8 @@ def test_writes_rebalance_on_event_date(spark, small, tmp_path):
     assert len(folders) == days
     files = sum(len([f for f in os.listdir(tmp_path / "log" / d) if f.endswith(".parquet")]) for d in folders)
     assert files < 2 * days
+
+
+def test_request_deduplication_is_a_hash_aggregate(spark, small):
+    text = plan(capture.distinct_requests(inputs.requests(spark, small)), mode="simple")
+    assert "HashAggregate" in text and "SortAggregate" not in text
