@@ -135,3 +135,21 @@ def test_dashboard_periods_follow_the_zone(spark):
     ny = ops.dashboard_summary(df, links_df, as_of, "America/New_York").collect()[0]
     assert (utc["clicks_today"], utc["clicks_month"]) == (1, 1)
     assert (ny["clicks_today"], ny["clicks_month"]) == (2, 3)
+
+
+def test_bad_arguments_raise(spark):
+    import pytest
+
+    from linkstats.operators import capture, links
+
+    df = clicks(spark, [{}])
+    with pytest.raises(ValueError):
+        ops.filter_clicks(df, hash="not-a-hash")
+    with pytest.raises(ValueError):
+        ops.aggregate_clicks(df, dimensions=("ip",))
+    with pytest.raises(ValueError):
+        ops.timeseries(df, "fortnight")
+    with pytest.raises(ValueError):
+        capture.sample_clicks(df, 0.3, 1, reweight=True)
+    with pytest.raises(ValueError):
+        links.list_links(link_rows(spark, [{}]), offset=5)
