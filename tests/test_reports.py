@@ -1,7 +1,10 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from linkstats.operators import capture as capture_ops
+from linkstats.operators import links as link_ops
 from linkstats.operators import reports as ops
 from linkstats.plans import inputs
 from tests.helpers import as_dicts, clicks
@@ -138,10 +141,6 @@ def test_dashboard_periods_follow_the_zone(spark):
 
 
 def test_bad_arguments_raise(spark):
-    import pytest
-
-    from linkstats.operators import capture, links
-
     df = clicks(spark, [{}])
     with pytest.raises(ValueError):
         ops.filter_clicks(df, hash="not-a-hash")
@@ -150,6 +149,6 @@ def test_bad_arguments_raise(spark):
     with pytest.raises(ValueError):
         ops.timeseries(df, "fortnight")
     with pytest.raises(ValueError):
-        capture.sample_clicks(df, 0.3, 1, reweight=True)
+        capture_ops.sample_clicks(df, 0.3, 1, reweight=True)
     with pytest.raises(ValueError):
-        links.list_links(link_rows(spark, [{}]), offset=5)
+        link_ops.list_links(link_rows(spark, [{}]), offset=5)
