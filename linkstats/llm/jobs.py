@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstats.llm import near_duplicates as texts
-from linkstats.llm import mixing, phrases
+from linkstats.llm import languages, licenses, mixing, phrases, quality, resharding, scoring, vectors
+from linkstats.llm.token_files import read_token_digests, write_token_files
+from linkstats.session import new_output_path
 from linkstats.sources.tables import table_path
 
 SCHEMAS = {
@@ -44,3 +48,59 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = mixing.mix_sources(read_table(spark, data_dir, "documents"), weights=[5, 2, 1])
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, draw: total + draw["words"])
     return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "draws.shard")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, and check what is read back from them."""
+    path = new_output_path(spark, "token-files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    manifest = write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer, end_id=1)
+    return read_token_digests(spark, path, manifest)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels outside the held-out quarter."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = quality.learn_quality(docs.where(~quality.held_out()), labels.where(~quality.held_out()))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return quality.score_quality(docs, model).select("doc_id", quality.held_out().alias("held_out"), "score", predicted)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from those outside the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    model = languages.learn_languages(docs, docs.where(~quality.held_out()))
+    found = languages.identify_languages(docs, model)
+    return found.select("doc_id", quality.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a masked model trained on all of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return scoring.score_texts(docs, scoring.learn_model(docs))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.95 or more."""
+    return vectors.near_vectors(read_table(spark, data_dir, "embeddings"), least=0.95)
+
+
+def even_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move documents from six shards, dealt by id, to eight of equal bytes; describe the new ones as written."""
+    docs = read_table(spark, data_dir, "documents").withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(6)))
+    moved = resharding.reshard(docs, 8, new_output_path(spark, "shards"))
+    text = F.coalesce("text", F.lit(""))
+    return moved.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names or quotes."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents"))

@@ -9,10 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _UPPER = bytes(range(ord("A"), ord("Z") + 1))
-_LOWER = bytes(range(256)).translate(bytes.maketrans(_UPPER + b"\t\n\v\f\r", _UPPER.lower() + b"     "))
-#: Byte tables: both lower-case A-Z and turn what separates words into spaces.
-NOT_SPACE = _LOWER
-LETTERS_AND_DIGITS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in _LOWER)
+#: Byte tables that turn what separates words into spaces; all but the first lower-case A-Z.
+AS_WRITTEN = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+NOT_SPACE = AS_WRITTEN.translate(bytes.maketrans(_UPPER, _UPPER.lower()))
+LETTERS_AND_DIGITS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in NOT_SPACE)
 
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
