@@ -97,7 +97,7 @@ def normalise(text: Column, end: str = _END) -> Column:
 
 def _known(text: Column, end: str, known: Column) -> Column:
     """The identifiers of the licence sentences of a text, in order."""
-    sentences = F.transform(F.split(normalise(text, end), "\n"), F.trim)
+    sentences = F.transform(F.split(normalise(text, end), "\n"), lambda s: F.trim(s))
     return F.filter(F.transform(sentences, lambda s: F.try_element_at(known, s)), lambda x: x.isNotNull())
 
 
