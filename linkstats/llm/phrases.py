@@ -16,6 +16,8 @@ from linkstats.llm.tokens import LETTERS_AND_DIGITS, slices, word_hashes
 
 #: A block of items searched at a time, in characters of text: what one task holds besides its segment.
 ITEM_CHARS = 4 << 20
+#: Text that one segment of the index covers.
+SEGMENT_BYTES = 2 << 20
 
 _INDEX = "rows array<long>, doc_ids array<long>, starts array<long>, terms binary, ends binary, postings binary"
 _MATCH = "row long, item_id string, start long, end long"
@@ -23,7 +25,7 @@ _MATCH = "row long, item_id string, start long, end long"
 
 def _index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     row = TaskContext.get().partitionId() << 36
-    for batch in slices(batches):
+    for batch in slices(batches, SEGMENT_BYTES):
         hashes, starts = word_hashes(batch.column("text"), LETTERS_AND_DIGITS)
         order = np.argsort(hashes, kind="stable").astype(np.uint32)
         ordered = hashes[order]

@@ -33,8 +33,8 @@ MAGIC = b"TOKZ0001"
 NO_ID = np.iinfo(np.int64).min
 #: The dictionary is trained on so many documents at most, and so many ids of each.
 SAMPLE_DOCS, SAMPLE_IDS, DICTIONARY_BYTES = 2000, 4096, 64 << 10
-#: Words whose ids a worker remembers (about 20 bytes each) before it starts anew.
-REMEMBERED = 4_000_000
+#: Words whose ids a worker remembers (about 40 bytes each) before it starts anew.
+REMEMBERED = 1_000_000
 
 
 class WordEncoder:
@@ -58,11 +58,11 @@ class WordEncoder:
 
     def _encode(self, words: list[str]) -> list[np.ndarray]:
         """The ids of each word; many words go in one text, with a mark between any two."""
-        parts = [words[i : i + 256] for i in range(0, len(words), 256)]
-        joined = self._tokenizer.encode_batch_fast([" ¬ ".join(part) for part in parts], add_special_tokens=False)
         out = []
-        for part, encoding in zip(parts, joined):
-            ids = np.array(encoding.ids, np.uint32)
+        for start in range(0, len(words), 256):
+            part = words[start : start + 256]
+            joined = self._tokenizer.encode_batch_fast([" ¬ ".join(part)], add_special_tokens=False)
+            ids = np.array(joined[0].ids, np.uint32)
             marks = np.flatnonzero(ids == self._mark[0]) if len(self._mark) == 1 else ids
             if len(marks) == len(part) - 1:
                 out += [x[1:] if k else x for k, x in enumerate(np.split(ids, marks))]

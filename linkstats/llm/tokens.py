@@ -24,7 +24,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def slices(batches: Iterable[pa.RecordBatch], limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with at most ``limit`` bytes of ``text`` (or one row)."""
     for batch in batches:
         sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
