@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,17 +25,29 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, as a Python worker lives on after its task."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with at most ``limit`` bytes of ``text`` (or one row)."""
+    """Cut batches into runs of rows with at most ``limit`` bytes of ``text`` (or one row).
+
+    Runs are copies, so whoever still holds one doesn't hold its whole batch.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
-        start = 0
-        while start < batch.num_rows:
+        start, rows = 0, batch.num_rows
+        while start < rows:
             base = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, base + limit, side="right")))
-            yield batch.slice(start, stop - start)
+            yield batch.take(pa.array(np.arange(start, min(stop, rows))))
             start = stop
+        del batch
+        release_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
