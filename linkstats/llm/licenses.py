@@ -25,8 +25,10 @@ SENTENCES = {
         "granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
     "apache-notice": "Licensed under the Apache License, Version 2.0.",
-    "apache-header": 'Licensed under the Apache License, Version 2.0 (the "License")',
-    "apache-condition": "you may not use this file except in compliance with the License.",
+    "apache-header": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+        "with the License."
+    ),
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-grant-3": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
@@ -73,7 +75,7 @@ RULES = [
     ("MIT", ["mit-grant", "mit-condition"]),
     ("ISC", ["isc-grant"]),
     ("Apache-2.0", ["apache-notice"]),
-    ("Apache-2.0", ["apache-header", "apache-condition"]),
+    ("Apache-2.0", ["apache-header"]),
     ("GPL-3.0-only", ["gpl3-notice"]),
     ("GPL-3.0-or-later", ["gpl-grant-3"]),
     ("GPL-2.0-or-later", ["gpl-grant-2"]),
