@@ -87,19 +87,21 @@ RULES = [
     ("LicenseRef-all-rights-reserved", ["reserved"]),
 ]
 
+#: The record separator, which parts sentences in other text too.
+MARK = "\x1e"
 #: A sentence ends at a stop before white space, and at a line without letters or digits.
 _END = r"[.!?:]+(?=\s|$)|\R[^\p{L}\p{N}\r\n]*\R"
 
 
 def normalise(text: Column, end: str = _END) -> Column:
-    """The sentences of a text: words in lower case with one space between, a line feed after each sentence."""
-    marked = F.regexp_replace(F.lower(text), end, "\n")
-    return F.regexp_replace(F.regexp_replace(marked, r"[^\p{L}\p{N}\n]+", " "), r" ?\n[ \n]*", "\n")
+    """The sentences of a text: words in lower case with one space between, ``MARK`` after each sentence."""
+    marked = F.regexp_replace(F.lower(text), end, MARK)
+    return F.regexp_replace(F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}{MARK}]+", " "), rf" ?{MARK}[ {MARK}]*", MARK)
 
 
 def _known(text: Column, end: str, known: Column) -> Column:
     """The identifiers of the licence sentences of a text, in order."""
-    sentences = F.transform(F.split(normalise(text, end), "\n"), lambda s: F.trim(s))
+    sentences = F.transform(F.split(normalise(text, end), MARK), lambda s: F.trim(s))
     return F.filter(F.transform(sentences, lambda s: F.try_element_at(known, s)), lambda x: x.isNotNull())
 
 
@@ -117,7 +119,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     names = list(SENTENCES)
     plain = spark.createDataFrame([(name, SENTENCES[name]) for name in names], "name string, sentence string")
-    keys = plain.select("name", F.trim(F.translate(normalise(F.col("sentence")), "\n", " ")).alias("key")).collect()
+    keys = plain.select("name", F.trim(F.translate(normalise(F.col("sentence")), MARK, " ")).alias("key")).collect()
     known = F.create_map(*(F.lit(x) for row in keys for x in (row["key"], row["name"])))
     read = docs.select(
         "doc_id",
