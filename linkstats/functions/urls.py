@@ -25,15 +25,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkstats.functions.text import strip_ws
+
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
 SPECIAL_SCHEMES = ["http", "https", "ws", "wss", "ftp", "file"]
+# java.net.IDN.ALLOW_UNASSIGNED: accept characters newer than its tables, such as emoji.
+_NEW_CHARACTERS = 1
 # Code points that may not appear in a host (WHATWG "forbidden domain code point").
 _FORBIDDEN_HOST = r"[\x00-\x20#%/:<>?@\[\\\]^|\x7f]"
 _IPV4 = r"^((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])$"
 
 
 def _clean(url: Column) -> Column:
-    stripped = F.regexp_replace(url, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    stripped = F.regexp_replace(strip_ws(url), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
     return F.regexp_replace(stripped, r"[\t\n\r]", "")
 
 
@@ -82,12 +86,12 @@ def with_url_parts(df: DataFrame, url: str, valid: str, host: str) -> DataFrame:
         F.lower(
             F.when(
                 F.col(decoded).rlike(r"[^\x00-\x7f]"),
-                F.try_reflect(F.lit("java.net.IDN"), F.lit("toASCII"), F.lower(F.col(decoded))),
+                F.try_reflect(F.lit("java.net.IDN"), F.lit("toASCII"), F.lower(F.col(decoded)), F.lit(_NEW_CHARACTERS)),
             ).otherwise(F.col(decoded))
         ),
     )
     h = F.col(ascii_host)
-    port_digits = F.regexp_replace(F.substring(F.col(port_tail), 2, 1 << 20), r"^0+", "")
+    port_digits = F.regexp_replace(F.col(port_tail), r"^:0*", "")
     port_ok = F.col(port_tail).rlike(r"^(:[0-9]*)?$") & (
         (F.length(port_digits) == 0) | ((F.length(port_digits) <= 5) & (port_digits.cast("int") <= 65535))
     )

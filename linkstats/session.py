@@ -41,16 +41,7 @@ def new_output_path(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/linkstats/{job}/{uuid.uuid4().hex}"
 
 
-
-def local_folder_missing(path: str) -> bool:
-    """True when ``path`` is on the local file system and does not exist.
-
-    Remote paths (with a URI scheme other than ``file``) return False: the
-    caller reads them and handles a missing path there.
-    """
-    if "://" in path and not path.startswith("file:"):
-        return False
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if local.startswith("//"):
-        local = local[2:]
-    return not os.path.exists(local)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that Spark itself would read it from."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)

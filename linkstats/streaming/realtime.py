@@ -15,13 +15,12 @@ per window at a small relative error.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkstats.operators.capture import capture_clicks
-from linkstats.session import local_folder_missing
+from linkstats.session import path_exists
 
 WINDOW_SCHEMA = "window_start long, window_end long, clicks long, active_visitors long, batch_id long"
 
@@ -98,13 +97,10 @@ def stream_realtime(
 def read_windows(spark: SparkSession, path: str) -> DataFrame:
     """Current state: the latest version of each window in the changelog
     (no rows before the first micro-batch has run)."""
-    if local_folder_missing(path):
-        log = spark.createDataFrame([], WINDOW_SCHEMA)
+    if path_exists(spark, path):
+        log = spark.read.schema(WINDOW_SCHEMA).parquet(path)
     else:
-        try:
-            log = spark.read.schema(WINDOW_SCHEMA).parquet(path)
-        except AnalysisException:
-            log = spark.createDataFrame([], WINDOW_SCHEMA)
+        log = spark.createDataFrame([], WINDOW_SCHEMA)
     latest = F.max_by(F.struct("window_end", "clicks", "active_visitors"), F.col("batch_id"))
     return log.groupBy("window_start").agg(latest.alias("w")).select(
         "window_start", "w.window_end", "w.clicks", "w.active_visitors"

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from linkstats.functions.keys import host_domain, link_hash
 from linkstats.functions.text import html_escape, is_blank, strip_ws, utf16_length
+from linkstats.functions.urls import with_url_parts
 
 
 def test_text_helpers(spark):
@@ -25,3 +26,14 @@ def test_escape_and_keys(spark):
     assert row["e"] == "&amp;&lt;&gt;&quot;&#039;&amp;amp;"
     assert row["d"] == "go.shortbox.example"
     assert row["h"] == hashlib.sha256(b"s.example:Code").hexdigest()
+
+
+def test_urls_with_unusual_hosts(spark):
+    cases = {
+        "https://💩.la/": "xn--ls8h.la",
+        " https://a.example/x　": "a.example",
+        "https://a.example:" + "0" * 50 + "80/": "a.example",
+        "https://a.example:99999/": None,
+    }
+    rows = with_url_parts(spark.createDataFrame([(url,) for url in cases], "url string"), "url", "valid", "host")
+    assert {row["url"]: row["host"] for row in rows.collect()} == cases

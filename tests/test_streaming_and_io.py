@@ -152,10 +152,8 @@ def test_scan_and_load_entry_points(spark, small):
     assert sorted(load_links(spark, os.path.join(small, "links.parquet")).collect()) == sorted(inputs.links(spark, small).collect())
 
 
-def test_local_folder_missing(tmp_path):
-    from linkstats.session import local_folder_missing
+def test_path_exists_on_the_default_file_system(spark, tmp_path):
+    from linkstats.session import path_exists
 
-    assert local_folder_missing(str(tmp_path / "nope"))
-    assert not local_folder_missing(str(tmp_path))
-    assert not local_folder_missing("file:" + str(tmp_path))
-    assert not local_folder_missing("s3a://bucket/any")
+    assert not path_exists(spark, str(tmp_path / "nope"))
+    assert path_exists(spark, str(tmp_path)) and path_exists(spark, f"file:{tmp_path}")
