@@ -107,7 +107,10 @@ def learn_languages(docs: DataFrame, training: DataFrame) -> LanguageModel:
     idf = np.log((1 + rows) / (1 + frequencies)) + 1
     known = training.where("doc_id is not null and lang is not null and text is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = known.select("doc_id", "lang").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE)
+    # About twice the sample is drawn by hash first, so that no language is ranked whole in one task.
+    share = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) * 2.0**-53
+    drawn = known.join(known.groupBy("lang").agg(F.count("*").alias("_n")), "lang").where(share * F.col("_n") <= 2 * SAMPLE)
+    picked = drawn.select("doc_id", "lang").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE)
     few = known.join(picked.select("doc_id").distinct(), "doc_id", "left_semi")
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
