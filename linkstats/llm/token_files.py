@@ -35,6 +35,8 @@ NO_ID = np.iinfo(np.int64).min
 SAMPLE_DOCS, SAMPLE_IDS, DICTIONARY_BYTES = 2000, 4096, 64 << 10
 #: Words whose ids a worker remembers (about 40 bytes each) before it starts anew.
 REMEMBERED = 1_000_000
+#: Rare characters, of which the first that a tokenizer turns into a single id parts words.
+MARKS = "¬¦¶§♥★|"
 
 
 class WordEncoder:
@@ -48,7 +50,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._mark = self._tokenizer.encode("¬", add_special_tokens=False).ids
+        one_id = (x for x in MARKS if len(self._tokenizer.encode(x, add_special_tokens=False).ids) == 1)
+        self._mark = next(one_id, None)
+        self._mark_id = self._tokenizer.encode(self._mark or "", add_special_tokens=False).ids[:1]
         self._forget()
 
     def _forget(self) -> None:
@@ -56,20 +60,22 @@ class WordEncoder:
         self._begins = self._counts = np.empty(0, np.int64)
         self._ids = np.empty(0, np.uint32)
 
-    def _encode(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of each word; many words go in one text, with a mark between any two."""
-        out = []
-        for start in range(0, len(words), 256):
-            part = words[start : start + 256]
-            joined = self._tokenizer.encode_batch_fast([" ¬ ".join(part)], add_special_tokens=False)
-            ids = np.array(joined[0].ids, np.uint32)
-            marks = np.flatnonzero(ids == self._mark[0]) if len(self._mark) == 1 else ids
-            if len(marks) == len(part) - 1:
-                out += [x[1:] if k else x for k, x in enumerate(np.split(ids, marks))]
-            else:  # a word has the mark itself
-                alone = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-                out += [np.array(x.ids, np.uint32) for x in alone]
-        return out
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has; many words go in one text, with a mark between any two."""
+        ids, counts = [], []
+        for start in range(0, len(words), 64):
+            part = words[start : start + 64]
+            text = f" {self._mark} ".join(part) if self._mark else ""
+            joined = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+            marks = np.isin(joined, self._mark_id)
+            if self._mark and marks.sum() == len(part) - 1:
+                ids.append(joined[~marks])
+                counts.append(np.diff(np.flatnonzero(marks), prepend=-1, append=len(joined)) - 1)
+            else:  # a word has the mark itself, or there is none
+                alone = [self._tokenizer.encode(word, add_special_tokens=False).ids for word in part]
+                ids.append(np.array(sum(alone, []), np.uint32))
+                counts.append(np.array([len(x) for x in alone]))
+        return np.concatenate(ids), np.concatenate(counts)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin."""
@@ -79,12 +85,12 @@ class WordEncoder:
         first[codes[::-1]] = np.arange(len(codes))[::-1]
         if len(self._known) > REMEMBERED:
             self._forget()
-        new = np.flatnonzero(~np.isin(distinct, self._known))
+        at = self._known.searchsorted(distinct)
+        new = np.flatnonzero(self._known.searchsorted(distinct, side="right") == at)
         if len(new):
-            found = self._encode([data[starts[i] : starts[i] + lengths[i]].decode() for i in first[new]])
-            counts = np.array([len(x) for x in found])
+            found, counts = self._encode([data[starts[i] : starts[i] + lengths[i]].decode() for i in first[new]])
             begins = len(self._ids) + np.cumsum(counts) - counts
-            self._ids = np.concatenate([self._ids, *found])
+            self._ids = np.concatenate([self._ids, found])
             known = np.concatenate([self._known, distinct[new]])
             order = np.argsort(known)
             self._known = known[order]
