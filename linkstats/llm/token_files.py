@@ -52,7 +52,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         one_id = (x for x in MARKS if len(self._tokenizer.encode(x, add_special_tokens=False).ids) == 1)
         self._mark = next(one_id, None)
-        self._mark_id = self._tokenizer.encode(self._mark or "", add_special_tokens=False).ids[:1]
+        self._mark_id = self._tokenizer.encode(self._mark, add_special_tokens=False).ids[0] if self._mark else -1
         self._forget()
 
     def _forget(self) -> None:
@@ -63,19 +63,19 @@ class WordEncoder:
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each has; many words go in one text, with a mark between any two."""
         ids, counts = [], []
-        for start in range(0, len(words), 64):
-            part = words[start : start + 64]
+        for start in range(0, len(words), 128):
+            part = words[start : start + 128]
             text = f" {self._mark} ".join(part) if self._mark else ""
-            joined = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-            marks = np.isin(joined, self._mark_id)
+            joined = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int64)
+            marks = joined == self._mark_id
             if self._mark and marks.sum() == len(part) - 1:
                 ids.append(joined[~marks])
                 counts.append(np.diff(np.flatnonzero(marks), prepend=-1, append=len(joined)) - 1)
             else:  # a word has the mark itself, or there is none
                 alone = [self._tokenizer.encode(word, add_special_tokens=False).ids for word in part]
-                ids.append(np.array(sum(alone, []), np.uint32))
+                ids.append(np.array(sum(alone, []), np.int64))
                 counts.append(np.array([len(x) for x in alone]))
-        return np.concatenate(ids), np.concatenate(counts)
+        return np.concatenate(ids).astype(np.uint32), np.concatenate(counts)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin."""
