@@ -14,10 +14,9 @@ input validation, without a per-row Python parser:
   characters, converted label by label to punycode with ``java.net.IDN``
   (through ``try_reflect``, so a bad label yields null instead of an error);
 - forbidden host code points make the URL invalid, and a host ending in a
-  number must be a dotted IPv4 address.
+  number must be an IPv4 address, which is written out as four decimal parts.
 
-Known gaps: IDNA 2003 mapping (``java.net.IDN``) instead of UTS 46, and IPv4
-hosts written in hex or octal.
+Known gap: IDNA 2003 mapping (``java.net.IDN``) instead of UTS 46.
 """
 
 from __future__ import annotations
@@ -33,7 +32,31 @@ SPECIAL_SCHEMES = ["http", "https", "ws", "wss", "ftp", "file"]
 _NEW_CHARACTERS = 1
 # Code points that may not appear in a host (WHATWG "forbidden domain code point").
 _FORBIDDEN_HOST = r"[\x00-\x20#%/:<>?@\[\\\]^|\x7f]"
-_IPV4 = r"^((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])$"
+
+
+def _ipv4_value(host: Column) -> Column:
+    """The 32-bit address that ``host`` stands for, or null if it is none.
+
+    Up to four parts, each decimal, octal (``0..``) or hex (``0x..``); the last
+    one fills all bytes that the others leave.
+    """
+    parts = F.split(F.regexp_replace(host, r"\.$", ""), r"\.")
+    count = F.size(parts)
+
+    def number(part: Column) -> Column:
+        return (
+            F.when(part.rlike(r"^0x0*[0-9a-f]{0,8}$"), F.conv(F.concat(F.lit("0"), F.regexp_replace(part, "^0x0*", "")), 16, 10))
+            .when(part.rlike(r"^0+[0-7]{0,11}$"), F.conv(part, 8, 10))
+            .when(part.rlike(r"^[1-9][0-9]{0,9}$"), part)
+            .cast("long")
+        )
+
+    last = number(F.element_at(parts, -1))
+    value = F.when((count <= 4) & (last < F.pow(F.lit(256.0), 5 - count)), last)
+    for i in range(3):
+        part = number(F.get(parts, F.lit(i)))
+        value = value + F.when(count <= i + 1, F.lit(0)).when(part <= 255, part * 256 ** (3 - i))
+    return value
 
 
 def _clean(url: Column) -> Column:
@@ -50,8 +73,8 @@ def with_url_parts(df: DataFrame, url: str, valid: str, host: str) -> DataFrame:
     parse is a chain of narrow projections, so each intermediate value is
     computed once per row and the whole chain stays in generated code.
     """
-    tmp = [f"_u{i}_{url}" for i in range(8)]
-    s, scheme, auth, raw_host, port_tail, decoded, ascii_host, ok = tmp
+    tmp = [f"_u{i}_{url}" for i in range(10)]
+    s, scheme, auth, raw_host, port_tail, decoded, ascii_host, ok, number, final_host = tmp
     df = df.withColumn(s, _clean(F.col(url)))
     df = df.withColumns(
         {
@@ -97,10 +120,13 @@ def with_url_parts(df: DataFrame, url: str, valid: str, host: str) -> DataFrame:
     )
     is_ipv6 = F.col(decoded).startswith("[")
     ends_in_number = F.regexp_extract(h, r"([^.]*)\.?$", 1).rlike(r"^([0-9]+|0[xX][0-9a-fA-F]*)$")
+    df = df.withColumn(number, F.when(ends_in_number & ~is_ipv6, _ipv4_value(h)))
+    octets = [F.shiftright(F.col(number), shift).bitwiseAND(F.lit(255)).cast("string") for shift in (24, 16, 8, 0)]
+    df = df.withColumn(final_host, F.when(F.col(number).isNotNull(), F.concat_ws(".", *octets)).otherwise(h))
     host_ok = (
         h.isNotNull()
         & F.when(is_ipv6, h.rlike(r"^\[[0-9a-f:.]+\]$")).otherwise(~h.rlike(_FORBIDDEN_HOST))
-        & (~ends_in_number | is_ipv6 | F.regexp_replace(h, r"\.$", "").rlike(_IPV4))
+        & (~ends_in_number | is_ipv6 | F.col(number).isNotNull())
     )
     needs_host = F.col(scheme).isin(SPECIAL_SCHEMES) & (F.col(scheme) != "file")
     empty_host = F.coalesce(h, F.lit("")) == ""
@@ -115,7 +141,7 @@ def with_url_parts(df: DataFrame, url: str, valid: str, host: str) -> DataFrame:
     # Emit the result through a one-row generator: a later filter on it is
     # evaluated on the computed column instead of being pushed down and
     # inlined back into every step of the parse.
-    result = F.struct(F.col(ok).alias(valid), F.when(F.col(ok), F.when(empty_host, F.lit("")).otherwise(h)).alias(host))
+    result = F.struct(F.col(ok).alias(valid), F.when(F.col(ok), F.when(empty_host, F.lit("")).otherwise(F.col(final_host))).alias(host))
     df = df.select("*", F.inline(F.array(result)))
     return df.drop(*tmp)
 

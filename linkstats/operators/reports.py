@@ -124,8 +124,13 @@ def operating_systems(clicks: DataFrame, limit: int = DEFAULT_LIMIT, offset: int
 
 
 def top_languages(clicks: DataFrame, limit: int = DEFAULT_LIMIT, offset: int = 0) -> DataFrame:
-    """Visitor languages (from Accept-Language) by clicks."""
-    return ranked_breakdown(clicks, ["language"], limit, offset)
+    """Visitor languages (from Accept-Language) by clicks.
+
+    Weights (``;q=``) and case make no difference; ``*`` and blanks are ``unknown``.
+    """
+    language = F.lower(F.trim(F.substring_index("language", ";", 1)))
+    named = F.when(language.isin("", "*"), F.lit("unknown")).otherwise(language)
+    return ranked_breakdown(clicks.withColumn("language", named), ["language"], limit, offset)
 
 
 def overview(clicks: DataFrame) -> DataFrame:

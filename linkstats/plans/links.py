@@ -86,26 +86,26 @@ def _apply(spark: SparkSession, job: str, outcomes: DataFrame, apply, save: bool
     return read_links(spark, f"{base}/snapshot"), written
 
 
-def _create(spark: SparkSession, data_dir: str, job: str, links: DataFrame, save: bool = True) -> tuple[DataFrame, DataFrame]:
+def _create(spark: SparkSession, data_dir: str, job: str, links: DataFrame, as_of: int, save: bool = True) -> tuple[DataFrame, DataFrame]:
     creates = inputs.table(spark, data_dir, "link_creates")
-    outcomes = ops.create_outcomes(links, creates, inputs.AS_OF, CODE_SEED)
-    return _apply(spark, job, outcomes, lambda o: ops.apply_creates(links, creates, o, inputs.AS_OF), save)
+    outcomes = ops.create_outcomes(links, creates, as_of, CODE_SEED)
+    return _apply(spark, job, outcomes, lambda o: ops.apply_creates(links, creates, o, as_of), save)
 
 
-def _update(spark: SparkSession, data_dir: str, job: str, links: DataFrame, save: bool = True) -> tuple[DataFrame, DataFrame]:
+def _update(spark: SparkSession, data_dir: str, job: str, links: DataFrame, as_of: int, save: bool = True) -> tuple[DataFrame, DataFrame]:
     patches = inputs.table(spark, data_dir, "link_patches")
     outcomes = ops.update_outcomes(links, patches)
-    return _apply(spark, job, outcomes, lambda o: ops.apply_updates(links, patches, o, inputs.AS_OF), save)
+    return _apply(spark, job, outcomes, lambda o: ops.apply_updates(links, patches, o, as_of), save)
 
 
-def _delete(spark: SparkSession, data_dir: str, job: str, links: DataFrame, save: bool = True) -> tuple[DataFrame, DataFrame]:
+def _delete(spark: SparkSession, data_dir: str, job: str, links: DataFrame, as_of: int, save: bool = True) -> tuple[DataFrame, DataFrame]:
     outcomes = ops.delete_outcomes(links, inputs.table(spark, data_dir, "link_deletes"))
-    return _apply(spark, job, outcomes, lambda o: ops.apply_deletes(links, o, inputs.AS_OF), save)
+    return _apply(spark, job, outcomes, lambda o: ops.apply_deletes(links, o, as_of), save)
 
 
-def create_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_links(spark: SparkSession, data_dir: str, as_of: int = inputs.AS_OF) -> DataFrame:
     """Insert the create batch; returns its outcomes (also written, split by success)."""
-    _, outcomes = _create(spark, data_dir, "create_links", inputs.links(spark, data_dir))
+    _, outcomes = _create(spark, data_dir, "create_links", inputs.links(spark, data_dir), as_of)
     return outcomes.select("seq", "success", "error", "hash", "short_code", "short_url", "url", "expires_at")
 
 
@@ -114,19 +114,19 @@ def allocate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.allocated_codes(inputs.links(spark, data_dir), inputs.table(spark, data_dir, "link_creates"), CODE_SEED)
 
 
-def update_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_links(spark: SparkSession, data_dir: str, as_of: int = inputs.AS_OF) -> DataFrame:
     """Apply the update batch; returns the new snapshot."""
-    snapshot, _ = _update(spark, data_dir, "update_links", inputs.links(spark, data_dir))
+    snapshot, _ = _update(spark, data_dir, "update_links", inputs.links(spark, data_dir), as_of)
     return snapshot
 
 
-def delete_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_links(spark: SparkSession, data_dir: str, as_of: int = inputs.AS_OF) -> DataFrame:
     """Apply the delete batch; returns the new snapshot."""
-    snapshot, _ = _delete(spark, data_dir, "delete_links", inputs.links(spark, data_dir))
+    snapshot, _ = _delete(spark, data_dir, "delete_links", inputs.links(spark, data_dir), as_of)
     return snapshot
 
 
-def _write_sweep(spark: SparkSession, swept: DataFrame, path: str) -> int:
+def _write_sweep(spark: SparkSession, swept: DataFrame, path: str, as_of: int) -> int:
     """Write the swept links and a one-row summary with their count.
 
     The count is observed while the list is written, so it costs no extra
@@ -135,17 +135,17 @@ def _write_sweep(spark: SparkSession, swept: DataFrame, path: str) -> int:
     observed = Observation("sweep")
     swept.observe(observed, F.count(F.lit(1)).alias("deleted_count")).write.mode("errorifexists").parquet(f"{path}/swept")
     count = int(observed.get["deleted_count"])
-    spark.createDataFrame([(inputs.AS_OF, count)], "as_of long, deleted_count long").coalesce(1).write.json(f"{path}/summary")
+    spark.createDataFrame([(as_of, count)], "as_of long, deleted_count long").coalesce(1).write.json(f"{path}/summary")
     return count
 
 
-def expire_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def expire_links(spark: SparkSession, data_dir: str, as_of: int = inputs.AS_OF) -> DataFrame:
     """Sweep expired links; writes the new snapshot, the swept list and the
     swept count; returns the swept list."""
-    new_links, swept = ops.expire_links(inputs.links(spark, data_dir), inputs.AS_OF)
+    new_links, swept = ops.expire_links(inputs.links(spark, data_dir), as_of)
     base = new_output_path(spark, "expire_links")
     save_links(new_links, f"{base}/snapshot")
-    _write_sweep(spark, swept, base)
+    _write_sweep(spark, swept, base, as_of)
     return spark.read.parquet(f"{base}/swept")
 
 
@@ -162,7 +162,7 @@ def change_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def link_upkeep_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_upkeep_daily(spark: SparkSession, data_dir: str, as_of: int = inputs.AS_OF) -> DataFrame:
     """Import, create, update, delete, then sweep, each step on the previous
     step's snapshot; returns the final snapshot.
 
@@ -172,17 +172,11 @@ def link_upkeep_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     the link table, the large side, is written once: the final snapshot.
     """
     links = inputs.links(spark, data_dir)
-    links, _ = _create(spark, data_dir, "upkeep_create", links, save=False)
-    links, _ = _update(spark, data_dir, "upkeep_update", links, save=False)
-    links, _ = _delete(spark, data_dir, "upkeep_delete", links, save=False)
-    # The swept list and the final snapshot both read the pre-sweep table:
-    # keep it for those two writes instead of evaluating its plan twice.
-    links = links.persist()
-    try:
-        new_links, swept = ops.expire_links(links, inputs.AS_OF)
-        base = new_output_path(spark, "upkeep_expire")
-        _write_sweep(spark, swept, base)
-        save_links(new_links, f"{base}/snapshot")
-    finally:
-        links.unpersist()
+    links, _ = _create(spark, data_dir, "upkeep_create", links, as_of, save=False)
+    links, _ = _update(spark, data_dir, "upkeep_update", links, as_of, save=False)
+    links, _ = _delete(spark, data_dir, "upkeep_delete", links, as_of, save=False)
+    new_links, swept = ops.expire_links(links, as_of)
+    base = new_output_path(spark, "upkeep_expire")
+    _write_sweep(spark, swept, base, as_of)
+    save_links(new_links, f"{base}/snapshot")
     return read_links(spark, f"{base}/snapshot")

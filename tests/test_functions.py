@@ -37,3 +37,26 @@ def test_urls_with_unusual_hosts(spark):
     }
     rows = with_url_parts(spark.createDataFrame([(url,) for url in cases], "url string"), "url", "valid", "host")
     assert {row["url"]: row["host"] for row in rows.collect()} == cases
+
+
+def test_ipv4_hosts_are_written_out(spark):
+    expected = {
+        "http://127.1/": "127.0.0.1",
+        "http://2130706433/": "127.0.0.1",
+        "http://0x7f.0.0.1/": "127.0.0.1",
+        "http://0X7F000001/": "127.0.0.1",
+        "http://0300.0250.1/": "192.168.0.1",
+        "http://1.2.3.4./": "1.2.3.4",
+        "http://0/": "0.0.0.0",
+        "http://255.255.255.255/": "255.255.255.255",
+        "http://4294967296/": None,
+        "http://256.1/": None,
+        "http://1.2.3.256/": None,
+        "http://1.2.3.4.5/": None,
+        "http://09/": None,
+        "http://a.1/": None,
+        "https://💩.la/": "xn--ls8h.la",
+    }
+    urls = spark.createDataFrame([(u,) for u in expected], "url string")
+    found = {r.url: r.host if r.ok else None for r in with_url_parts(urls, "url", "ok", "host").collect()}
+    assert found == expected

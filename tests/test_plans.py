@@ -7,6 +7,7 @@ import os
 from linkstats.operators import capture, links, reports, slugs
 from linkstats.plans import capture as capture_jobs
 from linkstats.plans import inputs
+from tests.helpers import links as links_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -69,3 +70,29 @@ def test_writes_rebalance_on_event_date(spark, small, tmp_path):
 def test_request_deduplication_is_a_hash_aggregate(spark, small):
     text = plan(capture.distinct_requests(inputs.requests(spark, small)), mode="simple")
     assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+def test_a_hot_link_is_split_in_the_lookup(spark):
+    session = spark.newSession()
+    for key, value in {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }.items():
+        session.conf.set(key, value)
+    code = "CASE WHEN id % 5 > 0 THEN 'c1' ELSE concat('c', id % 500) END AS short_code"
+    reqs = session.range(40_000).selectExpr(
+        "id AS request_id", "1000L AS ts_ms", "'s.example' AS host", code, "'browser' AS user_agent")
+    found = capture.resolve_requests(reqs, links_table(session, [{} for _ in range(500)]))
+    assert len(found.where("status = 'redirect'").collect()) < 40_000
+    assert len(rows := found.collect()) == 40_000 and len({r.request_id for r in rows}) == 40_000
+    assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_enriching_reads_only_its_own_columns(spark, small):
+    text = plan(capture.enrich_geo(inputs.requests(spark, small)))
+    read_schema = [line for line in text.splitlines() if line.startswith("ReadSchema")][0]
+    assert "country" in read_schema and not any(x in read_schema for x in ("user_agent", "referer", "connecting_ip"))

@@ -152,3 +152,9 @@ def test_bad_arguments_raise(spark):
         capture_ops.sample_clicks(df, 0.3, 1, reweight=True)
     with pytest.raises(ValueError):
         link_ops.list_links(link_rows(spark, [{}]), offset=5)
+
+
+def test_languages_ignore_weights_and_case(spark):
+    rows = [{"language": x, "ip": str(i)} for i, x in enumerate(["fr", "fr;q=0.8", "FR", "*", "", "*;q=0.5", "de"])]
+    found = [(r.language, r.clicks, r.unique_visitors, r["rank"]) for r in ops.top_languages(clicks(spark, rows)).collect()]
+    assert found == [("fr", 3, 3, 1), ("unknown", 3, 3, 2), ("de", 1, 1, 3)]
