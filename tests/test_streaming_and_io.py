@@ -11,6 +11,7 @@ from linkstats.sources.clicks import clicks_to_slots, read_clicks, slots_to_clic
 from linkstats.sources.schemas import CLICK_COLUMNS, REQUESTS
 from linkstats.streaming.capture import stream_clicks
 from linkstats.streaming.realtime import read_windows, start_changelog, windowed_traffic
+from tests import helpers
 
 
 def _sorted(df):
@@ -157,3 +158,22 @@ def test_path_exists_on_the_default_file_system(spark, tmp_path):
 
     assert not path_exists(spark, str(tmp_path / "nope"))
     assert path_exists(spark, str(tmp_path)) and path_exists(spark, f"file:{tmp_path}")
+
+
+def test_running_capture_takes_up_new_links(spark, tmp_path):
+    source, log = str(tmp_path / "in"), str(tmp_path / "log")
+    codes = [{"short_code": "c1"}]
+    helpers.requests(spark, [{"short_code": "c1"}, {"short_code": "c2"}]).coalesce(1).write.parquet(source)
+    stream = spark.readStream.schema(REQUESTS).parquet(source)
+    query = stream_clicks(
+        stream, lambda session: helpers.links(session, codes), log, str(tmp_path / "checkpoint"), available_now=False)
+    try:
+        query.processAllAvailable()
+        assert [r.short_code for r in read_clicks(spark, log).collect()] == ["c1"]
+        codes.append({"short_code": "c2"})
+        later = helpers.requests(spark, [{"short_code": "c2", "request_id": 3}])
+        later.coalesce(1).write.mode("append").parquet(source)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted((r.request_id, r.short_code) for r in read_clicks(spark, log).collect()) == [(1, "c1"), (3, "c2")]
