@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Known licence sentences by identifier, as published.
@@ -99,10 +101,29 @@ def normalise(text: Column, end: str = _END) -> Column:
     return F.regexp_replace(F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}{MARK}]+", " "), rf" ?{MARK}[ {MARK}]*", MARK)
 
 
+def _catalogue(spark: SparkSession) -> tuple[dict[str, list[str]], list[tuple[str, str]]]:
+    """What the parts of ``SENTENCES`` stand for, and ``RULES`` as sequences of parts.
+
+    Stops within a sentence part it as they part the texts.  The last part has
+    the sentence's identifier, those before it have a number added.  A sentence
+    written without its inner stops stands for all of its parts.
+    """
+    plain = spark.createDataFrame(list(SENTENCES.items()), "name string, sentence string")
+    known, parts = {}, {}
+    for name, text in plain.select("name", normalise(F.col("sentence"))).collect():
+        # Numbers alone are no part: texts are full of them.
+        found = [part.strip() for part in text.split(MARK) if any(c.isalpha() for c in part)]
+        for i, part in enumerate(found, 1):
+            known.setdefault(part, [name if i == len(found) else f"{name}.{i}"])
+        parts[name] = [known[part][0] for part in found]
+        known.setdefault(" ".join(text.replace(MARK, " ").split()), parts[name])
+    return known, [(license, " ".join(part for name in names for part in parts[name])) for license, names in RULES]
+
+
 def _known(text: Column, end: str, known: Column) -> Column:
     """The identifiers of the licence sentences of a text, in order."""
     sentences = F.transform(F.split(normalise(text, end), MARK), lambda s: F.trim(s))
-    return F.filter(F.transform(sentences, lambda s: F.try_element_at(known, s)), lambda x: x.isNotNull())
+    return F.flatten(F.filter(F.transform(sentences, lambda s: F.try_element_at(known, s)), lambda x: x.isNotNull()))
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -114,13 +135,11 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
     Returns a row per row of ``docs``: ``doc_id``, ``licenses`` (distinct SPDX
     identifiers, sorted; empty for null and empty texts) and ``sentences`` (the
-    identifiers of the licence sentences found in the reading that finds more).
+    identifiers of the licence sentences, or their parts, found in the reading
+    that finds more).
     """
-    spark = docs.sparkSession
-    names = list(SENTENCES)
-    plain = spark.createDataFrame([(name, SENTENCES[name]) for name in names], "name string, sentence string")
-    keys = plain.select("name", F.trim(F.translate(normalise(F.col("sentence")), MARK, " ")).alias("key")).collect()
-    known = F.create_map(*(F.lit(x) for row in keys for x in (row["key"], row["name"])))
+    sentences, rules = _catalogue(docs.sparkSession)
+    known = F.from_json(F.lit(json.dumps(sentences)), "map<string, array<string>>")
     read = docs.select(
         "doc_id",
         F.coalesce(_known(F.col("text"), rf"{_END}|\R", known), F.array().cast("array<string>")).alias("lines"),
@@ -128,7 +147,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     )
     sequence = lambda name: F.concat(F.lit(" "), F.array_join(name, " "), F.lit(" "))
     text = F.concat(sequence("lines"), F.lit("|"), sequence("wrapped"))
-    found = [F.when(F.contains(F.col("text"), F.lit(f" {' '.join(ids)} ")), F.lit(name)) for name, ids in RULES]
+    found = [F.when(F.contains(F.col("text"), F.lit(f" {ids} ")), F.lit(name)) for name, ids in rules]
     more = F.when(F.size("wrapped") > F.size("lines"), F.col("wrapped")).otherwise(F.col("lines"))
     return read.select("doc_id", text.alias("text"), more.alias("sentences")).select(
         "doc_id", F.array_sort(F.array_distinct(F.array_compact(F.array(*found)))).alias("licenses"), "sentences"
