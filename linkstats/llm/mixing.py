@@ -146,6 +146,12 @@ def share_targets(sizes: DataFrame, weights: list[int], most: float = 3.0) -> Da
     )
 
 
+def _row_key() -> Column:
+    """128 bits that tell rows apart by id, source and text; only equal rows share them."""
+    parts = [part for name in ("doc_id", "source", "text") for part in (F.isnull(name), F.col(name))]
+    return F.struct(F.xxhash64(F.lit(1), *parts).alias("a"), F.xxhash64(F.lit(2), *parts).alias("b"))
+
+
 def mix_sources(docs: DataFrame, weights: list[int], shards: int = 16, seed: int = 1) -> DataFrame:
     """Plan a mix of ``docs(doc_id, source, text)`` in which each source has its target's number of words.
 
@@ -154,15 +160,18 @@ def mix_sources(docs: DataFrame, weights: list[int], shards: int = 16, seed: int
     times), until its target is met to the word: only the last document is cut.
     Shards of equal block counts draw disjoint runs of these blocks.
 
-    Returns a row per row of ``docs``: ``doc_id``, ``source``, ``size`` (words),
-    ``source_size``, ``target`` (of its source; see ``share_targets``) and
-    ``draws``: for each time that the mix takes it, ``shard``, ``words`` taken
-    and ``place``, a random number to sort the shard by.  Null texts have no
-    words and are never drawn; a null source is a source.  Reruns agree.
+    Returns a row per row of ``docs``: ``row_key`` (the same for equal rows only),
+    ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (of its
+    source; see ``share_targets``) and ``draws``: for each time that the mix takes
+    it, ``shard``, ``words`` taken and ``place``, a random number to sort the shard
+    by.  Null texts have no words and are never drawn; a null source is a source.
+    Reruns agree.
     """
-    key = F.xxhash64(F.lit(seed), "doc_id")
+    # Rows without an id are permuted by their texts.
+    key = F.xxhash64(F.lit(seed), F.coalesce("doc_id", F.xxhash64("text")))
     sized = store(
         docs.select(
+            _row_key().alias("row_key"),
             "doc_id",
             "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -209,7 +218,9 @@ def mix_sources(docs: DataFrame, weights: list[int], shards: int = 16, seed: int
         ),
         "block-plan",
     )
-    within = Window.partitionBy("source", "block").orderBy("key", "doc_id", "size")
+    within = Window.partitionBy("source", "block").orderBy("key", "doc_id", "size", "row_key")
+    # By rows, as equal ones each have their own turn.
+    within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sized = sized.withColumn("before", F.sum("size").over(within) - F.col("size"))
     last = F.greatest(F.lit(0), F.least("size", F.col("left") - F.col("before")))
     draws = F.transform(
@@ -222,7 +233,7 @@ def mix_sources(docs: DataFrame, weights: list[int], shards: int = 16, seed: int
     )
     same = sized["source"].eqNullSafe(plan["source"]) & (sized["block"] == plan["block"])
     return sized.join(plan, same).select(
-        *("doc_id", sized["source"], "size", "source_size", "target"),
+        *("row_key", "doc_id", sized["source"], "size", "source_size", "target"),
         F.filter(draws, lambda x: x["words"] > 0).alias("draws"),
     )
 
@@ -232,14 +243,15 @@ def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
     Returns the columns of ``docs``, once for each draw, in the order of
     ``shard`` and ``place``; a document that is drawn in part keeps its first words.
-    Rows of ``docs`` with one ``doc_id`` count as one document.
+    Ids may be null or repeated: each row is laid out as often as it is drawn.
     """
-    drawn = plan.dropDuplicates(["doc_id"]).select("doc_id", "size", F.explode("draws").alias("_draw"))
-    drawn = drawn.select("doc_id", F.when(F.col("_draw.words") < F.col("size"), F.col("_draw.words")).alias("_cut"), "_draw")
+    drawn = plan.select(F.col("row_key").alias("_key"), "size", F.explode("draws").alias("_draw"))
+    drawn = drawn.select("_key", F.when(F.col("_draw.words") < F.col("size"), F.col("_draw.words")).alias("_cut"), "_draw")
     words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(F.slice(words, F.lit(1), F.col("_cut").cast("int")), ""))
     return (
-        docs.dropDuplicates(["doc_id"]).join(drawn, "doc_id")
+        # Equal rows are one row here, which the draws of all of them join.
+        docs.withColumn("_key", _row_key()).dropDuplicates(["_key"]).join(drawn, "_key")
         .withColumn("text", text)
         .repartitionByRange("_draw.shard", "_draw.place")
         .sortWithinPartitions("_draw.shard", "_draw.place")
