@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,10 @@ SENTENCES = {
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
         "products derived from this software without specific prior written permission."
     ),
+    "bsd-author": (
+        "The name of the author may not be used to endorse or promote products derived from this software without "
+        "specific prior written permission."
+    ),
     "bsd-as-is": (
         'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
         "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
@@ -67,6 +72,35 @@ SENTENCES = {
     "cc-by-sa": "Licensed under CC BY-SA 4.0.",
     "cc-by-nc": "Licensed under CC BY-NC 4.0.",
     "reserved": "All rights reserved.",
+    "0bsd-grant": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted."
+    ),
+    "mpl-header": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+    ),
+    "mpl-header-https": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
+    ),
+    "cc0-title": "CC0 1.0 Universal",
+    "cc0-dedication": (
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring "
+        "rights to this software to the public domain worldwide."
+    ),
+    "cc0-waiver": (
+        "To the extent possible under law, the person who associated CC0 with this work has waived all copyright and "
+        "related or neighboring rights to this work."
+    ),
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+    "zlib-grant": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+        "to alter it and redistribute it freely, subject to the following restrictions"
+    ),
+    "boost-notice": "Distributed under the Boost Software License, Version 1.0.",
+    "boost-title": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "epl-title": "Eclipse Public License - v 2.0",
 }
 
 #: What each sequence of licence sentences stands for; other sentences may lie between them.
@@ -87,12 +121,81 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
     ("LicenseRef-all-rights-reserved", ["reserved"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-author", "bsd-as-is"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("MPL-2.0", ["mpl-header"]),
+    ("MPL-2.0", ["mpl-header-https"]),
+    ("CC0-1.0", ["cc0-title"]),
+    ("CC0-1.0", ["cc0-dedication"]),
+    ("CC0-1.0", ["cc0-waiver"]),
+    ("Unlicense", ["unlicense"]),
+    ("Zlib", ["zlib-grant"]),
+    ("BSL-1.0", ["boost-notice"]),
+    ("BSL-1.0", ["boost-title"]),
+    ("EPL-2.0", ["epl-title"]),
 ]
 
+
+def _add(license: str, name: str, sentence: str) -> None:
+    words = lambda text: re.findall(r"\w+", text.lower())
+    if words(sentence) not in map(words, SENTENCES.values()):
+        SENTENCES[name] = sentence
+        RULES.append((license, [name]))
+
+
+#: The GNU licences share their notice but for the licence's name and version.
+for _id, _name, _version in [
+    ("GPL-1.0", "General", "1"),
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+]:
+    for _work in ("program", "library"):
+        _start = f"This {_work} is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        _by = "as published by the Free Software Foundation"
+        _key = f"{_id.lower()}-{_work}"
+        for _i, _which in enumerate([f"version {_version} of the License", f"version {_version}"]):
+            _later = f"{_start}{_name} Public License {_by}, either {_which}, or (at your option) any later version."
+            _add(f"{_id}-or-later", f"{_key}-later-{_i}", _later)
+            _add(f"{_id}-only", f"{_key}-only-{_i}", f"{_start}{_name} Public License {_by}, {_which}.")
+        _add(f"{_id}-only", f"{_key}-only-2", f"{_start}{_name} Public License version {_version} {_by}.")
+    _add(f"{_id}-only", f"{_id.lower()}-notice", f"This work is licensed under the GNU {_name} Public License, version {_version}.")
+
+#: One-line notices by the licence's name, and tags by its identifier.
+for _id, _name in {
+    "Apache-2.0": "Apache License 2.0",
+    "BSD-2-Clause": "BSD 2-Clause License",
+    "BSD-3-Clause": "BSD 3-Clause License",
+    "ISC": "ISC License",
+    "MPL-2.0": "Mozilla Public License 2.0",
+    "EPL-2.0": "Eclipse Public License 2.0",
+    "BSL-1.0": "Boost Software License 1.0",
+    "Zlib": "zlib License",
+    "Unlicense": "Unlicense",
+    "CC0-1.0": "CC0 1.0",
+}.items():
+    for _verb in ("Released", "Licensed"):
+        _add(_id, f"{_id.lower()}-{_verb.lower()}", f"{_verb} under the {_name}.")
+for _id in sorted({name for name, _ in RULES if not name.startswith("LicenseRef")}):
+    _add(_id, f"{_id.lower()}-tag", f"SPDX-License-Identifier: {_id}")
+
 #: The record separator, which parts sentences in other text too.
 MARK = "\x1e"
-#: A sentence ends at a stop before white space, and at a line without letters or digits.
-_END = r"[.!?:]+(?=\s|$)|\R[^\p{L}\p{N}\r\n]*\R"
+#: A sentence ends at a stop before white space, and at a line without letters or digits.  The colons of licence tags
+#: and of "free software: you can", which is often written with a semicolon, end none.
+_END = r"(?<!license-identifier)(?!:[^\p{L}\p{N}]+you can)[.!?:]+(?=\s|$)|\R[^\p{L}\p{N}\r\n]*\R"
+
+#: What stands between words, and up to forty words of a holder's name.
+_GAP = r"[^\p{L}\p{N}]+"
+_NAME = rf"(?:{_GAP}[\p{{L}}\p{{N}}]+){{1,40}}?{_GAP}"
+#: Where a licence names its holder, the words before and after, and what the catalogue has between.
+_HOLDERS = [
+    ("neither the name of", "may be used to endorse", "the copyright holder nor the names of its contributors"),
+    ("this software is provided by", "as is and any express", "the copyright holders and contributors"),
+]
 
 
 def normalise(text: Column, end: str = _END) -> Column:
@@ -101,8 +204,16 @@ def normalise(text: Column, end: str = _END) -> Column:
     return F.regexp_replace(F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}{MARK}]+", " "), rf" ?{MARK}[ {MARK}]*", MARK)
 
 
-def _catalogue(spark: SparkSession) -> tuple[dict[str, list[str]], list[tuple[str, str]]]:
-    """What the parts of ``SENTENCES`` stand for, and ``RULES`` as sequences of parts.
+def _without_holders(text: Column) -> Column:
+    """Put the catalogue's words where licences name their holders, whose names may have stops."""
+    for before, after, words in _HOLDERS:
+        start, end = (_GAP.join(part.split()) for part in (before, after))
+        text = F.regexp_replace(text, rf"(?i)\b{start}\b{_NAME}(?={end}\b)", f"{before} {words} ")
+    return text
+
+
+def _catalogue(spark: SparkSession) -> DataFrame:
+    """One row: ``known``, what the parts of ``SENTENCES`` stand for, and ``rules``, as sequences of parts.
 
     Stops within a sentence part it as they part the texts.  The last part has
     the sentence's identifier, those before it have a number added.  A sentence
@@ -117,7 +228,9 @@ def _catalogue(spark: SparkSession) -> tuple[dict[str, list[str]], list[tuple[st
             known.setdefault(part, [name if i == len(found) else f"{name}.{i}"])
         parts[name] = [known[part][0] for part in found]
         known.setdefault(" ".join(text.replace(MARK, " ").split()), parts[name])
-    return known, [(license, " ".join(part for name in names for part in parts[name])) for license, names in RULES]
+    rules = [{"license": license, "parts": f" {' '.join(x for name in names for x in parts[name])} "} for license, names in RULES]
+    types = "known map<string, array<string>>, rules array<struct<license: string, parts: string>>"
+    return spark.range(1).select(F.from_json(F.lit(json.dumps({"known": known, "rules": rules})), types).alias("x")).select("x.*")
 
 
 def _known(text: Column, end: str, known: Column) -> Column:
@@ -138,17 +251,19 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     identifiers of the licence sentences, or their parts, found in the reading
     that finds more).
     """
-    sentences, rules = _catalogue(docs.sparkSession)
-    known = F.from_json(F.lit(json.dumps(sentences)), "map<string, array<string>>")
-    read = docs.select(
-        "doc_id",
-        F.coalesce(_known(F.col("text"), rf"{_END}|\R", known), F.array().cast("array<string>")).alias("lines"),
-        F.coalesce(_known(F.col("text"), _END, known), F.array().cast("array<string>")).alias("wrapped"),
+    read = docs.select("doc_id", _without_holders(F.col("text")).alias("text"))
+    # The catalogue is a table of one row.
+    read = read.crossJoin(F.broadcast(_catalogue(docs.sparkSession)))
+    none = F.array().cast("array<string>")
+    read = read.select(
+        *("doc_id", "rules"),
+        F.coalesce(_known(F.col("text"), rf"{_END}|\R", F.col("known")), none).alias("lines"),
+        F.coalesce(_known(F.col("text"), _END, F.col("known")), none).alias("wrapped"),
     )
     sequence = lambda name: F.concat(F.lit(" "), F.array_join(name, " "), F.lit(" "))
     text = F.concat(sequence("lines"), F.lit("|"), sequence("wrapped"))
-    found = [F.when(F.contains(F.col("text"), F.lit(f" {ids} ")), F.lit(name)) for name, ids in rules]
+    found = F.transform(F.filter("rules", lambda rule: F.contains(F.col("text"), rule["parts"])), lambda rule: rule["license"])
     more = F.when(F.size("wrapped") > F.size("lines"), F.col("wrapped")).otherwise(F.col("lines"))
-    return read.select("doc_id", text.alias("text"), more.alias("sentences")).select(
-        "doc_id", F.array_sort(F.array_distinct(F.array_compact(F.array(*found)))).alias("licenses"), "sentences"
+    return read.select("doc_id", "rules", text.alias("text"), more.alias("sentences")).select(
+        "doc_id", F.array_sort(F.array_distinct(found)).alias("licenses"), "sentences"
     )
