@@ -3,110 +3,209 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkstats.llm.storage import store
 from linkstats.llm.tokens import NOT_SPACE, mix, slices, word_hashes
 
-#: Words fall into so many types by hash; the most frequent ones are told apart as neighbours.
-TYPES, NEIGHBOURS = 1 << 16, 4096
-#: A word is predicted as its class (of like-frequent types) and then as a member of it.
-CLASSES, WIDTH = 64, 32
-#: How far the network looks to either side, and which share of all words it learns from.
-REACH, MASKED = 2, 8
+#: A word is predicted by a path of choices among so many branches; all words are parted into so many cells first.
+BRANCHES, CELLS = 64, 4096
+#: So many frequent words have a vector each as neighbours; others add up two, a pair that no other word has.
+NEIGHBOURS = 4096
+WIDTH = 32
+#: How far the network looks to either side.
+REACH = 2
+#: It learns from one word in so many.
+MASKED = 8
 BATCH = 4096
+UNSEEN = -1
 
 
-def _types(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    hashes, splits = word_hashes(batch.column("text"), NOT_SPACE)
-    return (hashes >> np.uint64(48)).astype(np.int64), splits
-
-
-def type_counts(docs: DataFrame) -> np.ndarray:
-    """How often each type occurs in the whole corpus."""
+def _word_lists(docs: DataFrame) -> DataFrame:
+    """Store the texts as runs of documents: ``keys`` and ``counts`` of the distinct words, ``codes`` of all in order."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(TYPES, np.int64)
         for batch in slices(batches):
-            counts += np.bincount(_types(batch)[0], minlength=TYPES)
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["type", "n"])
+            hashes, splits = word_hashes(batch.column("text"), NOT_SPACE)
+            keys, codes, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+            row = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
+            columns = [
+                row(batch.column("doc_id")),
+                pa.array([splits.astype(np.int64).tobytes()]),
+                pa.array([codes.astype(np.int32).tobytes()]),
+                row(keys.view(np.int64)),
+                row(counts.astype(np.int64)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["ids", "splits", "codes", "keys", "counts"])
+
+    types = "ids array<long>, splits binary, codes binary, keys array<long>, counts array<long>"
+    lists = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, types)
+    return store(lists.withColumn("run", F.monotonically_increasing_id()), "word-lists")
+
+
+def rank_words(lists: DataFrame) -> DataFrame:
+    """Count every word of the corpus: ``key`` (its 64-bit hash), ``n`` and ``rank``, from 0 for the most frequent."""
+    each = lists.select(F.explode(F.arrays_zip("keys", "counts")).alias("word"))
+    counts = store(each.groupBy(F.col("word.keys").alias("key")).agg(F.sum("word.counts").alias("n")), "word-counts")
+    order = [F.desc("n"), F.asc("key")]
+    placed = counts.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = store(placed.withColumn("place", F.monotonically_increasing_id()), "word-places")
+    part = F.shiftright("place", 33).cast("int")
+    sizes = {row.part: row["count"] for row in placed.groupBy(part.alias("part")).count().collect()}
+    before = np.cumsum([0] + [sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)]).tolist()
+    rank = F.col("place").bitwiseAND(F.lit((1 << 33) - 1)) + F.get(F.lit(before), part)
+    return placed.select("key", "n", rank.cast("long").alias("rank"))
 
-    parts = docs.select("text").mapInArrow(run, "type long, n long")
-    counts = np.zeros(TYPES)
-    for row in parts.groupBy("type").agg(F.sum("n").alias("n")).collect():
-        counts[row.type] = row.n
-    return counts
+
+def _ranked(lists: DataFrame, words: DataFrame) -> DataFrame:
+    """Join the ranks of the distinct words to each run of documents; words that the corpus lacks are ``UNSEEN``."""
+    asked = lists.select("run", F.posexplode("keys").alias("at", "key"))
+    pair = F.struct("at", F.coalesce("rank", F.lit(UNSEEN)).alias("rank"))
+    found = asked.join(words.select("key", "rank"), "key", "left").groupBy("run").agg(F.collect_list(pair).alias("found"))
+    ranks = F.coalesce(F.sort_array("found")["rank"], F.array().cast("array<long>"))
+    return lists.drop("keys", "counts").join(found, "run", "left").select("ids", "splits", "codes", ranks.alias("ranks"))
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """The ids of each run's documents, the ranks of all its words, and where each document's words start."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            ids, splits, codes, ranks = (batch.column(name)[i] for name in ("ids", "splits", "codes", "ranks"))
+            ranks = ranks.values.to_numpy(zero_copy_only=False)
+            codes = np.frombuffer(codes.as_buffer(), np.int32)
+            yield ids.values, ranks[codes] if len(codes) else np.zeros(0, np.int64), np.frombuffer(splits.as_buffer(), np.int64)
+
+
+def _subtract(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Subtract each value from its row, where rows repeat."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+    table[rows[first]] -= np.add.reduceat(values[order], first)
 
 
 @dataclass
-class MaskedModel:
-    classes: np.ndarray  # of each type
-    member: np.ndarray  # log-probability of each type within its class
-    inputs: np.ndarray  # row of each type among the neighbours
+class Network:
+    """Predicts a word from its neighbours, by choices that lead from all words down to the one.
+
+    Words in order of frequency are cut into cells of about equal weight.  Two
+    choices lead to the cell, and more to the word in it, as many as it takes.
+    """
+
+    starts: np.ndarray  # first rank of each cell, and the number of words
+    base: int  # of the two digits that stand for a rare neighbour
+    unseen: float  # probability of a word that the corpus lacks
     weights: list[np.ndarray]
 
     @classmethod
-    def start(cls, counts: np.ndarray) -> MaskedModel:
-        """Order the types by frequency and cut them into classes of about equal weight."""
-        counts = counts + 0.5
-        order = np.argsort(-counts, kind="stable")
-        before = np.cumsum(counts[order]) - counts[order]
-        classes = np.empty(TYPES, np.int64)
-        classes[order] = np.minimum(before / counts.sum() * CLASSES, CLASSES - 1).astype(np.int64)
-        share = np.bincount(classes, counts, CLASSES)
-        inputs = NEIGHBOURS + classes
-        inputs[order[:NEIGHBOURS]] = np.arange(NEIGHBOURS)
+    def start(cls, runs: list[tuple[int, int]]) -> Network:
+        """Begin with the words' frequencies; ``runs`` has how many words occur ``n`` times, for each ``n``."""
+        n, many = np.array(sorted(runs, reverse=True), np.int64).reshape(-1, 2).T
+        ranks, weight = np.r_[0, np.cumsum(many)], np.r_[0, np.cumsum(n * many)]
+        cuts = np.interp(np.arange(CELLS) / CELLS * weight[-1], weight, ranks)
+        starts = np.unique(np.r_[np.floor(cuts).astype(np.int64), max(ranks[-1], 1)])
+        cells = np.zeros(BRANCHES * BRANCHES)
+        cells[: len(starts) - 1] = np.diff(np.interp(starts, ranks, weight))
+        cells = cells.reshape(BRANCHES, BRANCHES)
+        base = max(NEIGHBOURS, int(np.ceil(np.sqrt(ranks[-1]))))
         rng = np.random.default_rng(11)
-        shapes = [(2 * REACH, NEIGHBOURS + CLASSES + 1, WIDTH), (WIDTH,), (WIDTH, CLASSES)]
-        weights = [rng.normal(0, 0.1, shape).astype(np.float32) for shape in shapes]
-        return cls(classes, np.log(counts / share[classes]), inputs, [*weights, np.zeros(CLASSES, np.float32)])
+        shapes = [(2 * REACH, NEIGHBOURS + 2 * base + 3, WIDTH), (1 + BRANCHES + CELLS, WIDTH), (BRANCHES + 1, WIDTH)]
+        weights = [rng.normal(0, 0.1, shape).astype(np.float32) for shape in [*shapes, (3, WIDTH, BRANCHES)]]
+        weights[0][:, -1] = weights[2][-1] = 0
+        bias = np.zeros((1 + BRANCHES + CELLS, BRANCHES), np.float32)
+        bias[0], bias[1 : 1 + BRANCHES] = np.log(cells.sum(axis=1) + 1e-3), np.log(cells + 1e-3)
+        once = int(many[n == 1].sum())
+        return cls(starts, base, (once + 1) / (weight[-1] + 2), [*weights, bias])
 
-    def contexts(self, types: np.ndarray, splits: np.ndarray) -> np.ndarray:
-        """The neighbours of every word: a column per place, with a mark beyond a text's ends."""
+    def contexts(self, ranks: np.ndarray, splits: np.ndarray) -> np.ndarray:
+        """The neighbours of every word: two rows for each place, with a mark beyond a text's ends."""
         owner = np.repeat(np.arange(len(splits) - 1), np.diff(splits))
-        rows = self.inputs[types]
-        out = np.full((len(types), 2 * REACH), NEIGHBOURS + CLASSES)
+        unseen, end, none = (NEIGHBOURS + 2 * self.base + i for i in range(3))
+        rare = ranks >= NEIGHBOURS
+        high = np.where(rare, NEIGHBOURS + ranks // self.base, np.where(ranks == UNSEEN, unseen, ranks))
+        rows = np.stack([high, np.where(rare, NEIGHBOURS + self.base + ranks % self.base, none)], axis=1)
+        out = np.full((len(ranks), 2 * REACH, 2), [end, none])
         for k in range(1, REACH + 1):
             same = owner[k:] == owner[:-k]
             out[k:, k - 1][same] = rows[:-k][same]
             out[:-k, REACH + k - 1][same] = rows[k:][same]
         return out
 
-    def forward(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden layer and the log-probability of each class."""
-        near, bias, out, out_bias = self.weights
-        hidden = np.tanh(sum(near[k][context[:, k]] for k in range(2 * REACH)) + bias)
-        logits = hidden @ out + out_bias
+    def choices(self, ranks: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """The choices that lead to each word.
+
+        Yields the level, which words have the choice, its node, the branch
+        taken before it within the cell, the branch taken, and how many there are.
+        """
+        cell = np.searchsorted(self.starts, ranks, side="right") - 1
+        every, cells = np.arange(len(ranks)), len(self.starts) - 1
+        top, none = cell // BRANCHES, np.full(len(ranks), BRANCHES)
+        yield 0, every, np.zeros_like(top), none, top, np.full(len(ranks), -(-cells // BRANCHES))
+        yield 1, every, 1 + top, none, cell % BRANCHES, np.minimum(BRANCHES, cells - top * BRANCHES)
+        at, size = ranks - self.starts[cell], np.diff(self.starts)[cell]
+        unit = 1
+        while len(every := np.flatnonzero(size > unit)):
+            i, n = at[every], size[every]
+            above = i // (unit * BRANCHES)
+            count = -(-(np.minimum(n, (above + 1) * unit * BRANCHES) - above * unit * BRANCHES) // unit)
+            before = np.where(n > unit * BRANCHES, above % BRANCHES, BRANCHES)
+            yield 2, every, 1 + BRANCHES + cell[every], before, i // unit % BRANCHES, count
+            unit *= BRANCHES
+
+    def _near(self, context: np.ndarray) -> np.ndarray:
+        return sum(self.weights[0][k][context[:, k, j]] for k in range(2 * REACH) for j in range(2))
+
+    def _choose(self, near, level, nodes, before, count) -> tuple[np.ndarray, np.ndarray]:
+        """The hidden layer and the log-probability of each branch."""
+        _, node, digit, out, bias = self.weights
+        hidden = np.tanh(near + node[nodes] + digit[before])
+        logits = hidden @ out[level] + bias[nodes]
+        logits[np.arange(BRANCHES) >= count[:, None]] = -1e9
         logits -= logits.max(axis=1, keepdims=True)
         return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
-    def learn(self, context: np.ndarray, right: np.ndarray, rate: float) -> None:
-        near, bias, out, out_bias = self.weights
-        hidden, logs = self.forward(context)
-        error = np.exp(logs)
-        error[np.arange(len(right)), right] -= 1
-        error *= rate / len(right)
-        back = (error @ out.T) * (1 - hidden**2)
-        out -= hidden.T @ error
-        out_bias -= error.sum(axis=0)
-        bias -= back.sum(axis=0)
+    def learn(self, context: np.ndarray, ranks: np.ndarray, rate: float) -> None:
+        words, node, digit, out, bias = self.weights
+        near, total = self._near(context), np.zeros((len(ranks), WIDTH), np.float32)
+        for level, which, nodes, before, taken, count in self.choices(ranks):
+            hidden, logs = self._choose(near[which], level, nodes, before, count)
+            error = np.exp(logs)
+            error[np.arange(len(taken)), taken] -= 1
+            error *= np.float32(rate / len(ranks))
+            back = (error @ out[level].T) * (1 - hidden**2)
+            total[which] += back
+            out[level] -= hidden.T @ error
+            _subtract(bias, nodes, error)
+            _subtract(node, nodes, back)
+            _subtract(digit, before, back)
         for k in range(2 * REACH):
-            np.subtract.at(near[k], context[:, k], back)
+            for j in range(2):
+                _subtract(words[k], context[:, k, j], total)
+        words[:, -1] = digit[-1] = 0
 
-    def log_likelihoods(self, types: np.ndarray, splits: np.ndarray) -> np.ndarray:
-        """Sum over each text's words of the log-probability of the word given its neighbours."""
-        context = self.contexts(types, splits)
-        logs = np.zeros(len(types) + 1)
-        for at in range(0, len(types), BATCH):
-            own = types[at : at + BATCH]
-            classes = self.forward(context[at : at + BATCH])[1]
-            logs[at + 1 : at + 1 + len(own)] = classes[np.arange(len(own)), self.classes[own]] + self.member[own]
-        return np.diff(np.cumsum(logs)[splits])
+    def word_logs(self, ranks: np.ndarray, splits: np.ndarray) -> np.ndarray:
+        """The log-probability of every word given its neighbours."""
+        context = self.contexts(ranks, splits)
+        logs = np.full(len(ranks), np.log(self.unseen))
+        seen = np.flatnonzero(ranks != UNSEEN)
+        for start in range(0, len(seen), BATCH):
+            own = seen[start : start + BATCH]
+            near, total = self._near(context[own]), np.full(len(own), np.log1p(-self.unseen))
+            for level, which, nodes, before, taken, count in self.choices(ranks[own]):
+                total[which] += self._choose(near[which], level, nodes, before, count)[1][np.arange(len(taken)), taken]
+            logs[own] = total
+        return logs
+
+
+@dataclass
+class MaskedModel:
+    words: DataFrame  # see rank_words
+    network: Network
 
 
 def learn_model(docs: DataFrame, rounds: int = 2, rate: float = 2.0) -> MaskedModel:
@@ -116,26 +215,31 @@ def learn_model(docs: DataFrame, rounds: int = 2, rate: float = 2.0) -> MaskedMo
     and the copies are averaged by their numbers of words; the first few are
     added up on the executors, so the driver gets sixteen sums at most.
     """
-    model = MaskedModel.start(type_counts(docs))
-    shapes = [w.shape for w in model.weights]
+    lists = _word_lists(docs.select(F.lit(None).alias("doc_id"), "text"))
+    words = rank_words(lists)
+    runs = [(row.n, row["count"]) for row in words.groupBy("n").count().collect()]
+    network = Network.start(runs)
+    ranked = store(_ranked(lists, words), "ranked-words")
+    shapes = [w.shape for w in network.weights]
     pack = lambda weights, n: np.concatenate([w.ravel() for w in weights]).astype(np.float32) * np.float32(n)
 
     for number in range(rounds):
 
-        def train(batches: Iterable[pa.RecordBatch], model=model, number=number) -> Iterator[pa.RecordBatch]:
+        def train(batches: Iterable[pa.RecordBatch], network=network, number=number) -> Iterator[pa.RecordBatch]:
+            network = replace(network, weights=[w.copy() for w in network.weights])
             seen, key = 0, 0
-            for batch in slices(batches):
-                types, splits = _types(batch)
-                places = np.arange(len(types), dtype=np.uint64) + np.uint64(number)
-                hidden = np.flatnonzero(mix(places) % np.uint64(MASKED * rounds) == 0)
-                context, right = model.contexts(types, splits)[hidden], model.classes[types[hidden]]
-                for at in range(0, len(hidden), 256):
-                    model.learn(context[at : at + 256], right[at : at + 256], rate / (1 + number))
+            for _, ranks, splits in _runs(batches):
+                places = mix(np.arange(len(ranks), dtype=np.uint64))
+                hidden = np.flatnonzero(places % np.uint64(MASKED * rounds) == number)
+                context = network.contexts(ranks, splits)
+                for at in range(0, len(hidden), 512):
+                    own = hidden[at : at + 512]
+                    network.learn(context[own], ranks[own], rate / (1 + number))
                 seen += len(hidden)
-                key = key * 31 + len(types)
+                key = key * 31 + len(ranks)
             if seen:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([key % 16]), pa.array([seen]), pa.array([pack(model.weights, seen).tobytes()])],
+                    [pa.array([key % 16]), pa.array([seen]), pa.array([pack(network.weights, seen).tobytes()])],
                     ["slot", "n", "weights"],
                 )
 
@@ -148,14 +252,13 @@ def learn_model(docs: DataFrame, rounds: int = 2, rate: float = 2.0) -> MaskedMo
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([total.tobytes()])], ["n", "weights"])
 
-        copies = docs.select("text").mapInArrow(train, "slot long, n long, weights binary").repartition(16, "slot")
+        copies = ranked.mapInArrow(train, "slot long, n long, weights binary").repartition(16, "slot")
         sums = copies.select("n", "weights").mapInArrow(add, "n long, weights binary").collect()
         if sums:
             mean = sum(np.frombuffer(row["weights"]) for row in sums) / sum(row["n"] for row in sums)
             parts = np.split(mean.astype(np.float32), np.cumsum([np.prod(s) for s in shapes])[:-1])
-            weights = [part.reshape(shape) for part, shape in zip(parts, shapes)]
-            model = MaskedModel(model.classes, model.member, model.inputs, weights)
-    return model
+            network = replace(network, weights=[part.reshape(shape) for part, shape in zip(parts, shapes)])
+    return MaskedModel(words, network)
 
 
 def score_texts(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -165,18 +268,14 @@ def score_texts(docs: DataFrame, model: MaskedModel) -> DataFrame:
     each given its neighbours) and ``per_word``, its mean; null where a text is
     null or has no words.
     """
+    network = model.network
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            types, splits = _types(batch)
+        for ids, ranks, splits in _runs(batches):
             counts = np.diff(splits)
-            total = model.log_likelihoods(types, splits)
-            columns = [
-                batch.column("doc_id"),
-                pa.array(counts),
-                pa.array(total),
-                pa.array(total / np.maximum(counts, 1), mask=counts == 0),
-            ]
+            total = np.diff(np.cumsum(np.r_[0, network.word_logs(ranks, splits)])[splits])
+            columns = [ids, pa.array(counts), pa.array(total), pa.array(total / np.maximum(counts, 1), mask=counts == 0)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "log_likelihood", "per_word"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.mapInArrow(run, "doc_id long, n_words long, log_likelihood double, per_word double")
+    ranked = _ranked(_word_lists(docs), model.words)
+    return ranked.mapInArrow(run, "doc_id long, n_words long, log_likelihood double, per_word double")
