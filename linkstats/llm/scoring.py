@@ -20,8 +20,6 @@ NEIGHBOURS = 4096
 WIDTH = 32
 #: How far the network looks to either side.
 REACH = 2
-#: It learns from one word in so many.
-MASKED = 8
 BATCH = 4096
 UNSEEN = -1
 
@@ -83,12 +81,21 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndar
 
 def _subtract(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Subtract each value from its row, where rows repeat."""
-    order = np.argsort(rows, kind="stable")
+    # Numbers of 16 bits are sorted much faster.
+    order = np.argsort(rows.astype(np.uint16) if len(table) <= 1 << 16 else rows, kind="stable")
     rows = rows[order]
     first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
     table[rows[first]] -= np.add.reduceat(values[order], first)
 
 
+def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b`` by 128 rows: larger products wake threads that cost more than they save."""
+    out = np.empty((len(a), b.shape[1]), np.float32)
+    for at in range(0, len(a), 128):
+        np.matmul(a[at : at + 128], b, out=out[at : at + 128])
+    return out
+
+
 @dataclass
 class Network:
     """Predicts a word from its neighbours, by choices that lead from all words down to the one.
@@ -158,13 +165,18 @@ class Network:
             unit *= BRANCHES
 
     def _near(self, context: np.ndarray) -> np.ndarray:
-        return sum(self.weights[0][k][context[:, k, j]] for k in range(2 * REACH) for j in range(2))
+        words, total = self.weights[0], np.zeros((len(context), WIDTH), np.float32)
+        for k in range(2 * REACH):
+            total += words[k][context[:, k, 0]]
+            rare = np.flatnonzero(context[:, k, 1] != words.shape[1] - 1)
+            total[rare] += words[k][context[rare, k, 1]]
+        return total
 
     def _choose(self, near, level, nodes, before, count) -> tuple[np.ndarray, np.ndarray]:
         """The hidden layer and the log-probability of each branch."""
         _, node, digit, out, bias = self.weights
         hidden = np.tanh(near + node[nodes] + digit[before])
-        logits = hidden @ out[level] + bias[nodes]
+        logits = _times(hidden, out[level]) + bias[nodes]
         logits[np.arange(BRANCHES) >= count[:, None]] = -1e9
         logits -= logits.max(axis=1, keepdims=True)
         return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
@@ -177,16 +189,20 @@ class Network:
             error = np.exp(logs)
             error[np.arange(len(taken)), taken] -= 1
             error *= np.float32(rate / len(ranks))
-            back = (error @ out[level].T) * (1 - hidden**2)
+            back = _times(error, out[level].T) * (1 - hidden**2)
             total[which] += back
-            out[level] -= hidden.T @ error
+            for at in range(0, len(error), 128):
+                out[level] -= hidden[at : at + 128].T @ error[at : at + 128]
             _subtract(bias, nodes, error)
             _subtract(node, nodes, back)
-            _subtract(digit, before, back)
+            if level == 2:
+                _subtract(digit, before, back)
         for k in range(2 * REACH):
-            for j in range(2):
-                _subtract(words[k], context[:, k, j], total)
-        words[:, -1] = digit[-1] = 0
+            _subtract(words[k], context[:, k, 0], total)
+            rare = np.flatnonzero(context[:, k, 1] != words.shape[1] - 1)
+            if len(rare):
+                _subtract(words[k], context[rare, k, 1], total[rare])
+        digit[-1] = 0
 
     def word_logs(self, ranks: np.ndarray, splits: np.ndarray) -> np.ndarray:
         """The log-probability of every word given its neighbours."""
@@ -208,12 +224,17 @@ class MaskedModel:
     network: Network
 
 
+def hidden_places(count: int, number: int, rounds: int) -> np.ndarray:
+    """Which of ``count`` words are predicted in a round: all rounds together take each word once."""
+    return np.flatnonzero(mix(np.arange(count, dtype=np.uint64)) % np.uint64(rounds) == number)
+
+
 def learn_model(docs: DataFrame, rounds: int = 2, rate: float = 2.0) -> MaskedModel:
-    """Train on every document of ``docs``: one word in ``MASKED`` is hidden and predicted.
+    """Train on every word of ``docs``: each is hidden and predicted in one of the rounds.
 
     In each round every partition trains a copy of the network on its own words,
-    and the copies are averaged by their numbers of words; the first few are
-    added up on the executors, so the driver gets sixteen sums at most.
+    and the copies are averaged by their numbers of words.  They are added up on
+    the executors in two steps, so the driver gets a single sum.
     """
     lists = _word_lists(docs.select(F.lit(None).alias("doc_id"), "text"))
     words = rank_words(lists)
@@ -229,8 +250,7 @@ def learn_model(docs: DataFrame, rounds: int = 2, rate: float = 2.0) -> MaskedMo
             network = replace(network, weights=[w.copy() for w in network.weights])
             seen, key = 0, 0
             for _, ranks, splits in _runs(batches):
-                places = mix(np.arange(len(ranks), dtype=np.uint64))
-                hidden = np.flatnonzero(places % np.uint64(MASKED * rounds) == number)
+                hidden = hidden_places(len(ranks), number, rounds)
                 context = network.contexts(ranks, splits)
                 for at in range(0, len(hidden), 512):
                     own = hidden[at : at + 512]
@@ -243,19 +263,21 @@ def learn_model(docs: DataFrame, rounds: int = 2, rate: float = 2.0) -> MaskedMo
                     ["slot", "n", "weights"],
                 )
 
-        def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def add(batches: Iterable[pa.RecordBatch], kind=np.float32) -> Iterator[pa.RecordBatch]:
             seen, total = 0, None
             for batch in batches:
                 for n, weights in zip(batch.column("n").to_pylist(), batch.column("weights")):
-                    part = np.frombuffer(weights.as_buffer(), np.float32)
+                    part = np.frombuffer(weights.as_buffer(), kind)
                     seen, total = seen + n, part.astype(np.float64) if total is None else total + part
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([total.tobytes()])], ["n", "weights"])
 
+        add_sums = lambda batches: add(batches, np.float64)
         copies = ranked.mapInArrow(train, "slot long, n long, weights binary").repartition(16, "slot")
-        sums = copies.select("n", "weights").mapInArrow(add, "n long, weights binary").collect()
-        if sums:
-            mean = sum(np.frombuffer(row["weights"]) for row in sums) / sum(row["n"] for row in sums)
+        sums = copies.select("n", "weights").mapInArrow(add, "n long, weights binary")
+        whole = sums.repartition(1).mapInArrow(add_sums, "n long, weights binary").first()
+        if whole:
+            mean = np.frombuffer(whole["weights"]) / whole["n"]
             parts = np.split(mean.astype(np.float32), np.cumsum([np.prod(s) for s in shapes])[:-1])
             network = replace(network, weights=[part.reshape(shape) for part, shape in zip(parts, shapes)])
     return MaskedModel(words, network)
