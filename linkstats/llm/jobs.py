@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstats.llm import near_duplicates as texts
-from linkstats.llm import languages, licenses, mixing, phrases, quality, resharding, scoring, vectors
+from linkstats.llm import exact_duplicates as copies
+from linkstats.llm import infilling, languages, licenses, mixing, phrases, quality, resharding, scoring, vector_codes, vectors
 from linkstats.llm.token_files import read_token_digests, write_token_files
 from linkstats.session import new_output_path
 from linkstats.sources.tables import table_path
@@ -104,3 +106,23 @@ def even_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that each document names or quotes."""
     return licenses.find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose whole texts are the same but for the kind and length of white space."""
+    return copies.exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings as sixteen bytes each, with what that loses."""
+    coded, codebooks = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"), parts=16, entries=64, rounds=2)
+    digest = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    code = F.lower(F.hex("code")).alias("code")
+    return coded.select("vec_id", code, "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with their middles moved to the end, and what is restored from that."""
+    moved = infilling.fill_in_middle(read_table(spark, data_dir, "documents"))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(infilling.restored_text("output", "form"), 256).alias("restored_sha256")]
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
