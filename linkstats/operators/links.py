@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from linkstats.functions.keys import drawn_code, link_hash
 from linkstats.functions.text import utf16_length
 from linkstats.functions.urls import with_url_parts
+from linkstats.session import new_output_path
 from linkstats.sources.schemas import LINK_COLUMNS
 
 DEFAULT_LIFETIME_MS = 3_600_000
@@ -262,35 +263,54 @@ def _existing(links: DataFrame, hashes: DataFrame) -> DataFrame:
     return links.select("hash").join(wanted, "hash", "left_semi").distinct()
 
 
-def _drawn_candidates(seed: int, attempts: int) -> Column:
-    """Array of ``(attempt, short_code, hash)`` for attempts 1..``attempts``."""
-    def one(a: Column) -> Column:
-        code = drawn_code(F.lit(seed), F.col("domain"), F.col("seq"), a)
-        return F.struct(a.alias("attempt"), code.alias("short_code"), link_hash(F.col("domain"), code).alias("hash"))
-
-    return F.transform(F.sequence(F.lit(1), F.lit(attempts)), one)
-
-
-def _claim(candidates: DataFrame, links: DataFrame) -> DataFrame:
-    """Resolve candidate claims ``(seq, attempt, short_code, hash, ...)``.
-
-    A candidate is free when no link holds its hash (deleted included).  A
-    hash claimed by several candidates belongs to the lowest
-    ``(attempt, seq)``; custom codes are attempt 0, so they are reserved
-    before any drawn code.  Each ``seq`` keeps its best claim: an owned free
-    candidate with the lowest attempt, else its first candidate, with
-    ``_ok`` telling which.  Rows without candidates (null hash) are kept.
+def claim_codes(
+    rows: DataFrame,
+    links: DataFrame,
+    reserved: DataFrame | None = None,
+    seed: int = 0,
+    attempts: int = MAX_ATTEMPTS,
+    fallback: bool = False,
+) -> DataFrame:
+    """Give every row of ``rows(seq, domain, asked, attempt, ...)`` a code whose hash no other link has.
+
+    A row of attempt 0 asks for the code ``asked``, one of attempt 1 has its
+    codes drawn (:func:`drawn_code`), and one without an attempt takes no part.
+    A hash is free when no link holds it (deleted ones included) and it isn't
+    in ``reserved``; of several rows that claim it the lowest ``(attempt, seq)``
+    gets it.  Whoever draws and loses draws again, up to ``attempts`` times, and
+    with ``fallback`` so does whoever loses a code asked for.
+
+    Claims are settled in turns, and a turn has only the losers of the one before:
+    nearly always there is one.  Each turn is written to the session's shared
+    folder, so no claim is worked out twice.  Adds ``short_code``, ``hash``
+    (null unless claimed) and ``success`` to the rows.
     """
-    taken = _existing(links, candidates).withColumn("_taken", F.lit(True))
-    marked = candidates.join(taken, "hash", "left")
-    # Rows without a candidate get a key of their own, so they do not pile into one null group.
-    owner_key = F.coalesce(F.col("hash"), F.concat(F.lit("seq:"), F.col("seq").cast("string")))
-    owner = Window.partitionBy(owner_key).orderBy("attempt", "seq")
-    owned = marked.withColumn(
-        "_ok", F.col("hash").isNotNull() & F.col("_taken").isNull() & (F.row_number().over(owner) == 1)
-    )
-    best = Window.partitionBy("seq").orderBy(F.col("_ok").desc(), F.col("attempt").asc())
-    return owned.withColumn("_pick", F.row_number().over(best)).where(F.col("_pick") == 1).drop("_pick", "_taken")
+    spark = rows.sparkSession
+    path = new_output_path(spark, "code_claims")
+    again = ~F.col("success") & F.col("attempt").between(0 if fallback else 1, attempts - 1)
+    turn, schema = 0, None
+    while True:
+        asked = F.when(F.col("attempt") == 0, F.col("asked"))
+        drawn = F.when(F.col("attempt") > 0, drawn_code(F.lit(seed), F.col("domain"), F.col("seq"), F.col("attempt")))
+        claims = rows.withColumn("short_code", F.coalesce(asked, drawn))
+        claims = claims.withColumn("hash", link_hash(F.col("domain"), F.col("short_code")))
+        first = claims.where("hash is not null").groupBy("hash").agg(F.min(F.struct("attempt", "seq")).alias("_first"))
+        free = first.join(_existing(links, first), "hash", "left_anti")
+        for held in [reserved] if reserved is not None else []:
+            free = free.join(held.select("hash"), "hash", "left_anti")
+        if turn:
+            free = free.join(spark.read.schema(schema).parquet(path).select("hash"), "hash", "left_anti")
+        won = free.select("hash", F.col("_first.seq").alias("seq"), F.lit(True).alias("_won"))
+        judged = claims.join(won, ["hash", "seq"], "left").withColumn("success", F.col("_won").isNotNull()).drop("_won")
+        schema = judged.schema
+        judged.write.parquet(f"{path}/turn={turn}")
+        rows = spark.read.schema(schema).parquet(f"{path}/turn={turn}").where(again)
+        if rows.isEmpty():
+            break
+        rows = rows.withColumn("attempt", F.col("attempt") + 1).drop("short_code", "hash", "success")
+        turn += 1
+    settled = spark.read.schema(schema).parquet(path).where(F.coalesce(~again, F.lit(True))).drop("turn")
+    return settled.withColumns({name: F.when(F.col("success"), F.col(name)) for name in ("short_code", "hash")})
 
 
 def allocate_codes(
@@ -303,51 +323,19 @@ def allocate_codes(
     """Collision-free base-62 codes for rows ``(seq, domain)``.
 
     Attempt ``a`` draws a code of 8 (a = 1-5), 9 (6-10) or 10 (11-15)
-    characters from a seeded digest (:func:`drawn_code`), so codes repeat for
-    the same inputs and never depend on the clock.  All attempts are drawn
-    at once: candidates whose hash is held by a link (deleted included) or
-    listed in ``reserved`` are dropped; a hash drawn by several rows belongs
-    to the lowest ``(attempt, seq)``; each row takes its earliest remaining
-    attempt.  So chosen hashes are unique and no loop over the table is
-    needed.  Output: ``seq, short_code, hash, attempt, success``.
+    characters from a seeded digest, so codes repeat for the same inputs and
+    never depend on the clock (see :func:`claim_codes`).  Hashes listed in ``reserved``
+    are not given out.  Output: ``seq, short_code, hash, attempt, success``.
     """
-    drawn = rows.select("seq", F.inline(_drawn_candidates(seed, attempts)))
-    if reserved is not None:
-        held = reserved.select(
-            F.lit(None).cast("long").alias("seq"), F.lit(0).alias("attempt"),
-            F.lit(None).cast("string").alias("short_code"), "hash",
-        )
-        drawn = drawn.unionByName(held)
-    claims = _claim(drawn, links).where(F.col("seq").isNotNull())
-    ok = F.col("_ok")
-    return rows.select("seq").join(claims, "seq", "left").select(
-        "seq",
-        F.when(ok, F.col("short_code")).alias("short_code"),
-        F.when(ok, F.col("hash")).alias("hash"),
-        F.when(ok, F.col("attempt")).otherwise(F.lit(attempts)).cast("int").alias("attempt"),
-        F.coalesce(ok, F.lit(False)).alias("success"),
-    )
+    drawing = rows.select("seq", "domain", F.lit(None).cast("string").alias("asked"), F.lit(1).alias("attempt"))
+    return claim_codes(drawing, links, reserved, seed, attempts).select("seq", "short_code", "hash", "attempt", "success")
 
 
 def create_claims(links: DataFrame, creates: DataFrame, seed: int = 0) -> DataFrame:
-    """Validated create records with their resolved code claim.
-
-    Each record carries its own candidates (its custom code as attempt 0, or
-    the drawn codes), exploded in place; one broadcast lookup against the
-    link table, one ownership window by hash and one pick window by ``seq``
-    give one row per record with ``attempt, short_code, hash`` and ``_ok``.
-    """
-    v = validate_changes(creates, "create")
-    custom = F.array(F.struct(
-        F.lit(0).alias("attempt"), F.col("custom_code").alias("short_code"),
-        link_hash(F.col("domain"), F.col("custom_code")).alias("hash"),
-    ))
-    candidates = (
-        F.when(~F.col("valid"), F.array().cast("array<struct<attempt:int,short_code:string,hash:string>>"))
-        .when(F.col("custom_code").isNotNull(), custom)
-        .otherwise(_drawn_candidates(seed, MAX_ATTEMPTS))
-    )
-    return _claim(v.select("*", F.inline_outer(candidates)), links)
+    """Validated create records with the code that each has claimed, custom codes first (see :func:`claim_codes`)."""
+    attempt = F.when(F.col("valid"), F.when(F.col("custom_code").isNull(), 1).otherwise(0))
+    checked = validate_changes(creates, "create").withColumns({"asked": F.col("custom_code"), "attempt": attempt})
+    return claim_codes(checked, links, seed=seed)
 
 
 def allocated_codes(links: DataFrame, creates: DataFrame, seed: int = 0) -> DataFrame:
@@ -355,14 +343,7 @@ def allocated_codes(links: DataFrame, creates: DataFrame, seed: int = 0) -> Data
     as :func:`allocate_codes` reports them, with the batch's custom codes
     reserved first."""
     claims = create_claims(links, creates, seed).where(F.col("valid") & F.col("custom_code").isNull())
-    ok = F.col("_ok")
-    return claims.select(
-        "seq",
-        F.when(ok, F.col("short_code")).alias("short_code"),
-        F.when(ok, F.col("hash")).alias("hash"),
-        F.when(ok, F.col("attempt")).otherwise(F.lit(MAX_ATTEMPTS)).cast("int").alias("attempt"),
-        ok.alias("success"),
-    )
+    return claims.select("seq", "short_code", "hash", "attempt", "success")
 
 
 def create_outcomes(links: DataFrame, creates: DataFrame, as_of: int, seed: int = 0) -> DataFrame:
@@ -377,53 +358,57 @@ def create_outcomes(links: DataFrame, creates: DataFrame, as_of: int, seed: int
     expires_at``; a failed record's ``hash`` is its custom code or
     ``unknown``.
 
-    Plan: :func:`create_claims`, then one projection; no union or join back.
+    The claims are written when this is called (:func:`claim_codes`); the outcomes are a projection of them.
     """
     judged = create_claims(links, creates, seed)
+    ok = F.col("success")
     error = (
         F.when(~F.col("valid"), F.concat(F.lit("invalid: "), F.array_join(F.col("broken"), ",")))
-        .when(F.col("custom_code").isNotNull() & ~F.col("_ok"),
+        .when(F.col("custom_code").isNotNull() & ~ok,
               F.format_string('Custom short code "%s" already exists for domain %s', F.col("custom_code"), F.col("domain")))
-        .when(~F.col("_ok"), F.lit(NO_CODE))
+        .when(~ok, F.lit(NO_CODE))
     )
-    ok = error.isNull()
     expires = F.coalesce(F.col("expires_at"), F.lit(as_of + DEFAULT_LIFETIME_MS))
     return judged.select(
         "seq",
-        ok.alias("success"),
+        "success",
         error.alias("error"),
-        F.when(ok, F.col("hash")).otherwise(F.coalesce(F.col("custom_code"), F.lit("unknown"))).alias("hash"),
-        F.when(ok, F.col("short_code")).alias("short_code"),
-        F.when(ok, F.concat(F.lit("https://"), F.col("domain"), F.lit("/"), F.col("short_code"))).alias("short_url"),
+        F.coalesce("hash", "custom_code", F.lit("unknown")).alias("hash"),
+        "short_code",
+        short_url().alias("short_url"),
         F.when(ok, F.col("url")).alias("url"),
         F.when(ok, expires).alias("expires_at"),
     )
 
 
-def apply_creates(links: DataFrame, creates: DataFrame, outcomes: DataFrame, as_of: int) -> DataFrame:
-    """The links plus one new row per successful create outcome.
+def short_url() -> Column:
+    """The address of a link's short code; null without one."""
+    return F.concat(F.lit("https://"), F.col("domain"), F.lit("/"), F.col("short_code"))
+
 
-    New ids are the largest existing id plus ``seq`` (unique because ``seq``
-    is); the owner defaults to ``''``.  The largest id is a scalar subquery,
+def add_links(links: DataFrame, added: DataFrame, as_of: int) -> DataFrame:
+    """The links plus new ones ``(number, url, user_id, domain, attribute, hash, short_code, expires_at)``.
+
+    Their ids are the largest existing id plus ``number``, which is positive and
+    unique; the owner defaults to ``''``.  The largest id is a scalar subquery,
     computed once and used as a constant.
     """
+    max_id = links.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    values = {
+        "id": max_id + F.col("number"),
+        "user_id": F.coalesce(F.col("user_id"), F.lit("")),
+        "created_at": F.lit(as_of),
+        "updated_at": F.lit(as_of),
+        "is_deleted": F.lit(False),
+    }
+    return links.select(*LINK_COLUMNS).unionByName(added.select(*[values.get(c, F.col(c)).alias(c) for c in LINK_COLUMNS]))
+
+
+def apply_creates(links: DataFrame, creates: DataFrame, outcomes: DataFrame, as_of: int) -> DataFrame:
+    """The links plus one new row per successful create outcome, with ids by ``seq`` (see :func:`add_links`)."""
     made = outcomes.where("success").select("seq", "hash", "short_code", "expires_at")
     fields = creates.select("seq", "url", "user_id", "domain", "attribute")
-    max_id = links.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    added = made.join(fields, "seq").select(
-        (max_id + F.col("seq")).alias("id"),
-        F.col("url"),
-        F.coalesce(F.col("user_id"), F.lit("")).alias("user_id"),
-        F.col("expires_at"),
-        F.col("hash"),
-        F.col("short_code"),
-        F.col("domain"),
-        F.col("attribute"),
-        F.lit(as_of).alias("created_at"),
-        F.lit(as_of).alias("updated_at"),
-        F.lit(False).alias("is_deleted"),
-    )
-    return links.select(*LINK_COLUMNS).unionByName(added)
+    return add_links(links, made.join(fields, "seq").withColumnRenamed("seq", "number"), as_of)
 
 
 def create_links(

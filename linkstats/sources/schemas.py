@@ -41,6 +41,12 @@ LINKS = _struct(
 )
 LINK_COLUMNS = [f.name for f in LINKS.fields]
 
+# A link with the values it had during a span of time (see operators.history).
+LINK_VERSIONS = _struct(
+    ("hash", S), ("id", L), ("url", S), ("expires_at", L), ("short_code", S), ("domain", S),
+    ("user_id", S), ("valid_from", L), ("valid_to", L),
+)
+
 # Raw redirect request log, one row per delivered request.
 REQUESTS = _struct(
     ("request_id", L), ("ts_ms", L), ("host", S), ("short_code", S),

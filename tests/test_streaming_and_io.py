@@ -10,7 +10,7 @@ from linkstats.plans import streaming as stream_jobs
 from linkstats.sources.clicks import clicks_to_slots, read_clicks, slots_to_clicks
 from linkstats.sources.schemas import CLICK_COLUMNS, REQUESTS
 from linkstats.streaming.capture import stream_clicks
-from linkstats.streaming.realtime import read_windows, start_changelog, windowed_traffic
+from linkstats.streaming.realtime import hourly_traffic, read_windows, start_changelog
 from tests import helpers
 
 
@@ -62,7 +62,7 @@ def test_late_rows_behind_the_watermark_may_be_dropped_but_not_others(spark):
     spark.createDataFrame([(100 * hour + 30 * 60_000, 1, "b")], schema).write.parquet(os.path.join(src, "2"))
     spark.createDataFrame([(100 * hour + 25 * 60_000, 1, "c")], schema).write.parquet(os.path.join(src, "3"))
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src + "/*")
-    q = start_changelog(windowed_traffic(stream), os.path.join(folder, "out"), os.path.join(folder, "cp"))
+    q = start_changelog(hourly_traffic(stream), os.path.join(folder, "out"), os.path.join(folder, "cp"))
     q.awaitTermination()
     out = {r["window_start"]: r for r in read_windows(spark, os.path.join(folder, "out")).collect()}
     assert len(out) == 24
@@ -104,7 +104,7 @@ def test_live_traffic_restart_adds_no_duplicates(spark, small):
         stream = spark.readStream.schema(REQUESTS).option("maxFilesPerTrigger", 1).parquet(src + "/*")
         capture = stream_clicks(stream, links, log, os.path.join(folder, "cp-capture"))
         stream2 = spark.readStream.schema(REQUESTS).option("maxFilesPerTrigger", 1).parquet(src + "/*")
-        live = start_changelog(windowed_traffic(live_clicks(stream2, links), watermarked=True), windows, os.path.join(folder, "cp-windows"))
+        live = start_changelog(hourly_traffic(live_clicks(stream2, links), watermarked=True), windows, os.path.join(folder, "cp-windows"))
         capture.awaitTermination()
         live.awaitTermination()
 
