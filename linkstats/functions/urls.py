@@ -173,3 +173,35 @@ def with_referrer_host(df: DataFrame, referer: str, out: str) -> DataFrame:
 def is_http_url(url: Column) -> Column:
     """True when the URL uses http or https (the only targets a page may link)."""
     return F.lower(F.regexp_extract(_clean(url), r"^([A-Za-z][A-Za-z0-9+.\-]*):", 1)).isin("http", "https")
+
+
+def url_query(url: Column) -> Column:
+    """What follows the first ``?`` of a URL, without the fragment; empty if there is none."""
+    return F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
+
+
+def form_decode(text: Column) -> Column:
+    """Decode form-urlencoded text as the WHATWG URL Standard does.
+
+    ``+`` is a space and percent escapes are bytes of UTF-8; invalid bytes become
+    U+FFFD and malformed escapes stay as they are.
+    """
+    spaced = F.translate(text, "+", " ")
+    pieces = F.regexp_extract_all(spaced, F.lit(r"%[0-9A-Fa-f]{2}|[^%]+|%"), F.lit(0))
+    escape = lambda piece: piece.rlike(r"^%[0-9A-Fa-f]{2}$")
+    as_hex = F.transform(pieces, lambda piece: F.when(escape(piece), F.substring(piece, 2, 2)).otherwise(F.hex(piece)))
+    decoded = F.make_valid_utf8(F.unhex(F.array_join(as_hex, "")).cast("string"))
+    return F.when(text.contains("%"), decoded).otherwise(spaced)
+
+
+def form_values(query: Column, names: list[str]) -> Column:
+    """The value of the first pair of each name in a form-urlencoded query; null for a name it lacks.
+
+    Only pairs that have one of ``names``, or escapes that may hide one, are decoded.
+    """
+    name = lambda pair: F.substring_index(pair, "=", 1)
+    pairs = F.filter(F.split(query, "&"), lambda pair: name(pair).isin(names) | name(pair).contains("%"))
+    read = lambda pair: F.struct(form_decode(name(pair)).alias("name"), form_decode(F.regexp_replace(pair, "^[^=]*=?", "")).alias("value"))
+    found = F.transform(pairs, read)
+    first = lambda wanted: F.get(F.filter(found, lambda pair: pair["name"] == wanted), F.lit(0))["value"]
+    return F.array(*(first(wanted) for wanted in names))

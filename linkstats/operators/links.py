@@ -287,29 +287,34 @@ def claim_codes(
     """
     spark = rows.sparkSession
     path = new_output_path(spark, "code_claims")
-    again = ~F.col("success") & F.col("attempt").between(0 if fallback else 1, attempts - 1)
+    again = F.col("attempt").between(0 if fallback else 1, attempts - 1)
+    asked = F.when(F.col("attempt") == 0, F.col("asked"))
+    drawn = F.when(F.col("attempt") > 0, drawn_code(F.lit(seed), F.col("domain"), F.col("seq"), F.col("attempt")))
     turn, schema = 0, None
     while True:
-        asked = F.when(F.col("attempt") == 0, F.col("asked"))
-        drawn = F.when(F.col("attempt") > 0, drawn_code(F.lit(seed), F.col("domain"), F.col("seq"), F.col("attempt")))
         claims = rows.withColumn("short_code", F.coalesce(asked, drawn))
         claims = claims.withColumn("hash", link_hash(F.col("domain"), F.col("short_code")))
+        schema = schema or claims.schema
+        claims.write.parquet(f"{path}/claims/turn={turn}")
+        claims = spark.read.schema(schema).parquet(f"{path}/claims/turn={turn}")
         first = claims.where("hash is not null").groupBy("hash").agg(F.min(F.struct("attempt", "seq")).alias("_first"))
         free = first.join(_existing(links, first), "hash", "left_anti")
-        for held in [reserved] if reserved is not None else []:
-            free = free.join(held.select("hash"), "hash", "left_anti")
-        if turn:
-            free = free.join(spark.read.schema(schema).parquet(path).select("hash"), "hash", "left_anti")
-        won = free.select("hash", F.col("_first.seq").alias("seq"), F.lit(True).alias("_won"))
-        judged = claims.join(won, ["hash", "seq"], "left").withColumn("success", F.col("_won").isNotNull()).drop("_won")
-        schema = judged.schema
-        judged.write.parquet(f"{path}/turn={turn}")
-        rows = spark.read.schema(schema).parquet(f"{path}/turn={turn}").where(again)
+        if reserved is not None:
+            free = free.join(reserved.select("hash"), "hash", "left_anti")
+        for earlier in range(turn):
+            free = free.join(spark.read.schema(schema).parquet(f"{path}/claims/turn={earlier}").select("hash"), "hash", "left_anti")
+        won = free.select("hash", F.col("_first.seq").alias("seq"))
+        won.write.parquet(f"{path}/won/turn={turn}")
+        won = spark.read.schema(won.schema).parquet(f"{path}/won/turn={turn}")
+        rows = claims.where(again).join(won, ["hash", "seq"], "left_anti")
         if rows.isEmpty():
             break
-        rows = rows.withColumn("attempt", F.col("attempt") + 1).drop("short_code", "hash", "success")
+        rows = rows.withColumn("attempt", F.col("attempt") + 1).select(schema.names[:-2])
         turn += 1
-    settled = spark.read.schema(schema).parquet(path).where(F.coalesce(~again, F.lit(True))).drop("turn")
+    won = spark.read.schema(won.schema).parquet(f"{path}/won").drop("turn").withColumn("_won", F.lit(True))
+    claims = spark.read.schema(schema).parquet(f"{path}/claims").drop("turn").join(won, ["hash", "seq"], "left")
+    # Who lost and draws again has a claim of a later turn.
+    settled = claims.withColumn("success", F.col("_won").isNotNull()).drop("_won").where(F.col("success") | F.coalesce(~again, F.lit(True)))
     return settled.withColumns({name: F.when(F.col("success"), F.col(name)) for name in ("short_code", "hash")})
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkstats.operators import capture as ops
+from linkstats.operators import misses
 from linkstats.operators.reports import top_countries
 from linkstats.plans import inputs
 from linkstats.session import new_output_path
@@ -70,6 +71,11 @@ def link_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.link_shares(inputs.requests(spark, data_dir), inputs.links(spark, data_dir))
 
 
+def missed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes that visitors asked for in vain, with cause, lost traffic and similar codes."""
+    return misses.missed_requests(inputs.requests(spark, data_dir), inputs.links(spark, data_dir))
+
+
 def request_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw requests to a ranking of countries by clicks, in one plan."""
     clicks = ops.capture_clicks(inputs.requests(spark, data_dir), inputs.links(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkstats.operators import campaigns, rollups
 from linkstats.operators import reports as ops
 from linkstats.plans import inputs
 from linkstats.session import new_output_path
@@ -157,3 +158,15 @@ def aggregate_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
         limit=1000,
         offset=0,
     )
+
+
+def campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks, visitors and links per marketing campaign, source and medium."""
+    return campaigns.campaign_report(inputs.clicks(spark, data_dir))
+
+
+def rollup_link_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the daily rollup of every link, and report each link's months from it."""
+    path = new_output_path(spark, "link_days")
+    rollups.save_rollup(rollups.rollup_days(inputs.clicks(spark, data_dir)), path)
+    return rollups.link_months(rollups.read_rollup(spark, path))

@@ -47,6 +47,9 @@ LINK_VERSIONS = _struct(
     ("user_id", S), ("valid_from", L), ("valid_to", L),
 )
 
+# Daily rollup per link: clicks and a mergeable sketch of the visitors, partitioned by month.
+LINK_DAYS = _struct(("hash", S), ("day", DateType()), ("clicks", L), ("visitors", BinaryType()), ("month", S))
+
 # Raw redirect request log, one row per delivered request.
 REQUESTS = _struct(
     ("request_id", L), ("ts_ms", L), ("host", S), ("short_code", S),

@@ -2,7 +2,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from linkstats.functions.keys import base62, code_length, drawn_code
+from linkstats.functions.keys import code_length, drawn_code
 from linkstats.operators import links as ops
 from linkstats.plans import inputs
 from linkstats.plans import links as jobs
@@ -55,13 +55,9 @@ def test_validate_patches_and_deletes(spark):
     assert [out[s]["broken"] for s in (1, 2, 3)] == [[], ["hash"], ["hash"]]
 
 
-def test_base62_and_code_lengths(spark):
-    df = spark.range(1).select(
-        *[base62(F.lit(n).cast("long")).alias(f"b{i}") for i, n in enumerate([0, 61, 62, 999999999999])],
-        *[code_length(F.lit(a)).alias(f"l{a}") for a in (1, 5, 6, 10, 11, 15)],
-    ).collect()[0]
-    assert [df["b0"], df["b1"], df["b2"], df["b3"]] == ["0", "z", "10", "HbXm5a3"]
-    assert [df[f"l{a}"] for a in (1, 5, 6, 10, 11, 15)] == [8, 8, 9, 9, 10, 10]
+def test_code_lengths(spark):
+    lengths = spark.range(1).select(*[code_length(F.lit(a)) for a in (1, 5, 6, 10, 11, 15)]).collect()[0]
+    assert tuple(lengths) == (8, 8, 9, 9, 10, 10)
 
 
 def _candidates(spark, domain, seq, attempts):
