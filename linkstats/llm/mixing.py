@@ -245,15 +245,19 @@ def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     ``shard`` and ``place``; a document that is drawn in part keeps its first words.
     Ids may be null or repeated: each row is laid out as often as it is drawn.
     """
-    drawn = plan.select(F.col("row_key").alias("_key"), "size", F.explode("draws").alias("_draw"))
-    drawn = drawn.select("_key", F.when(F.col("_draw.words") < F.col("size"), F.col("_draw.words")).alias("_cut"), "_draw")
-    words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(F.slice(words, F.lit(1), F.col("_cut").cast("int")), ""))
+    drawn = plan.select("row_key.*", "size", F.explode("draws").alias("draw"))
+    drawn = drawn.select("a", "b", F.when(F.col("draw.words") < F.col("size"), F.col("draw.words")).alias("cut"), "draw")
+    words = F.regexp_extract_all("doc.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    text = F.when(F.col("cut").isNull(), F.col("doc.text")).otherwise(F.array_join(F.slice(words, F.lit(1), F.col("cut").cast("int")), ""))
+    # Plain columns as keys: the join then takes over how the copies were dealt out.  The
+    # document is in a column of its own, so that its names are free.
+    key = _row_key()
+    rows = docs.select(key["a"].alias("a"), key["b"].alias("b"), F.struct(*docs.columns).alias("doc"))
     return (
         # Equal rows are one row here, which the draws of all of them join.
-        docs.withColumn("_key", _row_key()).dropDuplicates(["_key"]).join(drawn, "_key")
+        rows.dropDuplicates(["a", "b"]).join(drawn, ["a", "b"])
         .withColumn("text", text)
-        .repartitionByRange("_draw.shard", "_draw.place")
-        .sortWithinPartitions("_draw.shard", "_draw.place")
-        .select(docs.columns)
+        .repartitionByRange("draw.shard", "draw.place")
+        .sortWithinPartitions("draw.shard", "draw.place")
+        .select(*(F.col("text") if name == "text" else F.col("doc")[name].alias(name) for name in docs.columns))
     )
