@@ -98,19 +98,24 @@ def fit_ftrl(
     return leader(z, n)
 
 
-def learn_languages(docs: DataFrame, training: DataFrame) -> LanguageModel:
-    """Learn from the text and ``lang`` of ``training``; ``docs`` give the document frequencies.
+def learn_languages(training: DataFrame) -> LanguageModel:
+    """Learn from the text and ``lang`` of ``training``, and from nothing else.
 
-    Rows without an id, a text or a language are not learned from.
+    Rows without a text or a language are not learned from, rows without an id
+    give document frequencies only.  Of a document that is repeated each row counts.  An
+    empty table gives a model that knows no language.
     """
-    frequencies, rows = document_frequencies(docs)
+    known = training.where("lang is not null and text is not null")
+    frequencies, rows = document_frequencies(known)
     idf = np.log((1 + rows) / (1 + frequencies)) + 1
-    known = training.where("doc_id is not null and lang is not null and text is not null")
+    known = known.where("doc_id is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     # About twice the sample is drawn by hash first, so that no language is ranked whole in one task.
+    # There is a row per language to compare with, as many as the model has outputs.
     share = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) * 2.0**-53
-    drawn = known.join(known.groupBy("lang").agg(F.count("*").alias("_n")), "lang").where(share * F.col("_n") <= 2 * SAMPLE)
-    picked = drawn.select("doc_id", "lang").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE)
+    sizes = F.broadcast(known.groupBy("lang").agg(F.count("*").alias("_n")))
+    drawn = known.select("doc_id", "lang").join(sizes, "lang").where(share * F.col("_n") <= 2 * SAMPLE)
+    picked = drawn.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE)
     few = known.join(picked.select("doc_id").distinct(), "doc_id", "left_semi")
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
