@@ -26,17 +26,27 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one of repeated rows."""
-    groups = near_duplicates.near_duplicates(docs, percent=80)
-    copies = store(groups.where("not kept").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    """Keep one document of each group of near duplicates.
+
+    Each row is judged by its own text, also where ids are repeated; without an
+    id, a hash of the text stands for it.  Texts without a word are no duplicates of
+    each other.  Of rows with the same id and text one is kept.
+    """
+    # Below zero, where they are least likely to meet given ids.
+    own_id = F.coalesce("doc_id", F.xxhash64("text").bitwiseOR(F.lit(-(2**63)))).alias("_id")
+    keyed = docs.select("*", own_id, F.xxhash64("text").alias("_text"))
+    groups = near_duplicates.near_duplicates(keyed.select(F.col("_id").alias("doc_id"), "text"), percent=80)
+    copies = groups.where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")).distinct()
+    left = keyed.join(store(copies, "copies"), ["_id", "_text"], "left_anti")
+    return left.dropDuplicates(["_id", "_text"]).select(docs.columns)
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark."""
-    found = phrases.passage_overlap(docs, read_table(spark, data_dir, "benchmark"))
-    leaks = store(found.where("contaminated").select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold passages of the benchmark, by their texts and whatever their ids."""
+    by_text = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = phrases.passage_overlap(by_text, read_table(spark, data_dir, "benchmark"))
+    leaks = store(found.where("contaminated").select(F.col("doc_id").alias("_text")).distinct(), "leaks")
+    return docs.withColumn("_text", F.xxhash64("text")).join(leaks, "_text", "left_anti").select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles are 85 % the same."""
-    return texts.near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
+    return texts.near_duplicates(read_table(spark, data_dir, "documents"), percent=85).drop("text_hash")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from those outside the held-out quarter."""
     docs = read_table(spark, data_dir, "documents")
-    model = languages.learn_languages(docs, docs.where(~quality.held_out()))
+    model = languages.learn_languages(docs.where(~quality.held_out()))
     found = languages.identify_languages(docs, model)
     return found.select("doc_id", quality.held_out().alias("held_out"), "lang_pred", "score")
 

@@ -92,7 +92,7 @@ def band_keys(shingles: np.ndarray, splits: np.ndarray) -> np.ndarray:
 
 
 def _signatures(words: int):
-    names = ["doc_id", "n_shingles", "digest", "samples", "sketch", "bands"]
+    names = ["doc_id", "text_hash", "n_shingles", "digest", "samples", "sketch", "bands"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -105,6 +105,7 @@ def _signatures(words: int):
             keys = pa.array(band_keys(shingles, splits).ravel())
             columns = [
                 batch.column("doc_id"),
+                batch.column("text_hash"),
                 pa.array(sizes, pa.int64()),
                 pa.array(digests, pa.binary()),
                 pa.array(samples, pa.int32()),
@@ -179,10 +180,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     or more; confirmed on the full sets), and groups are what links connect.
 
     Returns a row per row of ``docs``: ``doc_id``, ``n_shingles``,
-    ``component_id`` (smallest id of the group) and ``kept`` (whether that is
-    this row's id).  A text that is null or has no words links with nothing,
-    like a row without an id, whose group is null and which is kept.  Rows with
-    one id count as one document.  Other columns of ``docs`` are not read.
+    ``component_id`` (smallest id of the group), ``kept`` (whether that is
+    this row's id) and ``text_hash`` (``xxhash64`` of its text).  A text that is
+    null or has no words links with nothing, like a row without an id, whose
+    group is null and which is kept.  Rows with one id count as one document.
+    Other columns of ``docs`` are not read.
 
     Equal sets are one class from the start, so copies cost no comparisons.
     Classes that share a MinHash band are weighed by their odd sketches into
@@ -190,13 +192,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     """
     if percent < 80:
         raise ValueError("bands are laid out for a similarity of 80 % or more")
-    schema = "doc_id long, n_shingles long, digest binary, samples int, sketch binary, bands array<long>"
+    schema = "doc_id long, text_hash long, n_shingles long, digest binary, samples int, sketch binary, bands array<long>"
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = store(texts.mapInArrow(_signatures(words), schema), "signatures")
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    signed = store(hashed.mapInArrow(_signatures(words), schema), "signatures")
     known = signed.where("doc_id is not null and digest is not null")
-    classes = store(known.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "classes")
-
-    heads = known.join(classes.select("doc_id", F.col("digest").alias("_own")), "doc_id").where("digest = _own")
+    # One row stands for all with its set, however often it is repeated.
+    head = F.min_by(F.struct("doc_id", "n_shingles", "samples", "sketch", "bands"), "doc_id").alias("head")
+    heads = store(known.groupBy("digest").agg(head).select("digest", "head.*"), "heads")
     banded = heads.select("doc_id", F.explode("bands").alias("band"))
     shared = store(banded.groupBy("band").agg(F.count("*").alias("_n")).where("_n > 1").select("band"), "bands")
     banded = banded.join(shared, "band").join(heads.select("doc_id", "n_shingles", "samples", "sketch"), "doc_id")
@@ -204,20 +207,21 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     rough = connected_components(
         meetings(banded, "band", "doc_id", MEETING).mapInArrow(_alike_by_sketch(percent / 100), pair)
     )
-    inside = texts.join(rough.withColumnRenamed("id", "doc_id"), "doc_id")
+    inside = texts.join(rough.withColumnRenamed("id", "doc_id"), "doc_id").distinct()
     sure = connected_components(
         meetings(inside, "component", "doc_id", MEETING).mapInArrow(_alike_in_full(words, percent), pair)
     )
-    groups = classes.join(sure.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+    groups = heads.select("doc_id", "digest").join(sure.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component_id")
     )
     return (
-        signed.select("doc_id", "n_shingles", "digest")
+        signed.select("doc_id", "n_shingles", "digest", "text_hash")
         .join(store(groups, "groups"), "digest", "left")
         .select(
             "doc_id",
             "n_shingles",
             F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
+            F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"),
+            "text_hash",
         )
-        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )

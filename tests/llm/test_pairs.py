@@ -34,7 +34,7 @@ def test_near_duplicates_match_brute_force(docs, no_docs, rows):
         if row.doc_id is None:
             assert row.component_id is None and row.kept
         else:
-            assert tuple(row)[1:] == (len(sets[row.doc_id]), group[row.doc_id], group[row.doc_id] == row.doc_id)
+            assert tuple(row)[1:4] == (len(sets[row.doc_id]), group[row.doc_id], group[row.doc_id] == row.doc_id)
     assert near_duplicates(no_docs).count() == 0
 
 
