@@ -3,20 +3,23 @@
 Follows the WHATWG URL Standard closely enough for referrer reporting and
 input validation, without a per-row Python parser:
 
-- leading and trailing C0 controls and spaces are stripped, tabs and newlines
-  removed anywhere;
+- leading and trailing C0 controls and spaces are stripped (validation strips
+  other white space too), tabs and newlines removed anywhere;
 - a scheme is required (``//host/x`` and ``not a url`` fail);
 - special schemes (http, https, ws, wss, ftp, file) skip any run of slashes or
   backslashes before the authority and need a non-empty host (except file);
   other schemes have a host only after ``//``;
 - credentials and the port are dropped; a port must be digits up to 65535;
-- the host is percent-decoded, lower-cased and, when it has non-ASCII
-  characters, converted label by label to punycode with ``java.net.IDN``
+- the host of a special scheme is percent-decoded, lower-cased and, when it has
+  non-ASCII characters, converted label by label to punycode with ``java.net.IDN``
   (through ``try_reflect``, so a bad label yields null instead of an error);
+  other schemes keep their host as written, non-ASCII characters percent-encoded;
 - forbidden host code points make the URL invalid, and a host ending in a
-  number must be an IPv4 address, which is written out as four decimal parts.
+  number must be an IPv4 address, which is written out as four decimal parts;
+- IPv6 addresses are checked and written in their shortest form.
 
-Known gap: IDNA 2003 mapping (``java.net.IDN``) instead of UTS 46.
+Known gap: IDNA 2003 mapping (``java.net.IDN``) instead of UTS 46, which keeps
+a few characters that the former replaces, such as the German sharp s.
 """
 
 from __future__ import annotations
@@ -32,6 +35,10 @@ SPECIAL_SCHEMES = ["http", "https", "ws", "wss", "ftp", "file"]
 _NEW_CHARACTERS = 1
 # Code points that may not appear in a host (WHATWG "forbidden domain code point").
 _FORBIDDEN_HOST = r"[\x00-\x20#%/:<>?@\[\\\]^|\x7f]"
+# The same for hosts of other schemes ("forbidden host code point").
+_FORBIDDEN_OPAQUE = r"[\x00\t\n\r #/:<>?@\[\\\]^|]"
+# A punycode label that encodes nothing.
+_EMPTY_PUNYCODE = r"(^|\.)xn--([^.]*-)?(\.|$)"
 
 
 def _ipv4_value(host: Column) -> Column:
@@ -59,23 +66,55 @@ def _ipv4_value(host: Column) -> Column:
     return value
 
 
-def _clean(url: Column) -> Column:
-    stripped = F.regexp_replace(strip_ws(url), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+def _ipv6_parts(host: Column) -> Column:
+    """The eight parts of an IPv6 address in brackets, or null if it is none.
+
+    In brackets Java takes nothing else, so it never looks a name up.  An address
+    that stands for an IPv4 one comes back as that.
+    """
+    literal = host.rlike(r"^\[(?!.*(\.0[0-9]|:0[0-9]+\.))[0-9A-Fa-f:.]+\]$")
+    # Checked outside, as Java takes a null for this machine.
+    read = F.when(literal, F.try_reflect(F.lit("java.net.InetAddress"), F.lit("getByName"), host))
+    parts = F.substring_index(read, "/", -1)
+    octet = lambda i: F.get(F.split(parts, r"\."), F.lit(i)).cast("int")
+    pair = lambda i: F.lower(F.hex(octet(i) * 256 + octet(i + 1)))
+    return F.when(parts.contains("."), F.concat_ws(":", F.lit("0:0:0:0:0:ffff"), pair(0), pair(2))).otherwise(parts)
+
+
+def _shortest_ipv6(parts: Column) -> Column:
+    """An IPv6 address without the first of its longest runs of two or more zeros."""
+    short = F.when(parts.isNull(), F.lit(None))
+    for run in range(8, 1, -1):
+        zeros = rf"(?:^|:)0(?::0){{{run - 1}}}(?:$|:)"
+        short = short.when(parts.rlike(zeros), F.regexp_replace(parts, rf"^(.*?){zeros}(.*)$", "$1::$2"))
+    return F.concat(F.lit("["), short.otherwise(parts), F.lit("]"))
+
+
+def _percent_encoded(host: Column) -> Column:
+    """A host with its non-ASCII characters as percent escapes."""
+    encoded = F.try_reflect(F.lit("java.net.URLEncoder"), F.lit("encode"), host, F.lit("UTF-8"))
+    return F.when(host.rlike(r"[^\x20-\x7e]"), F.replace(encoded, F.lit("%25"), F.lit("%"))).otherwise(host)
+
+
+def _clean(url: Column, white_space: bool = True) -> Column:
+    stripped = F.regexp_replace(strip_ws(url) if white_space else url, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
     return F.regexp_replace(stripped, r"[\t\n\r]", "")
 
 
-def with_url_parts(df: DataFrame, url: str, valid: str, host: str) -> DataFrame:
+def with_url_parts(df: DataFrame, url: str, valid: str, host: str, white_space: bool = True) -> DataFrame:
     """Add columns ``valid`` and ``host`` parsed from the URL column ``url``.
 
+    ``white_space`` strips all white space around it first, as for input typed by people.
+
     ``valid`` is true when the text parses as an absolute URL and false
-    (never null) for null input.  ``host`` is the ASCII, lower-case host, the
+    (never null) for null input.  ``host`` is the ASCII host, the
     empty string when the URL has no host, and null when it is invalid.  The
     parse is a chain of narrow projections, so each intermediate value is
     computed once per row and the whole chain stays in generated code.
     """
-    tmp = [f"_u{i}_{url}" for i in range(10)]
-    s, scheme, auth, raw_host, port_tail, decoded, ascii_host, ok, number, final_host = tmp
-    df = df.withColumn(s, _clean(F.col(url)))
+    tmp = [f"_u{i}_{url}" for i in range(11)]
+    s, scheme, auth, raw_host, port_tail, decoded, ipv6, ascii_host, ok, number, final_host = tmp
+    df = df.withColumn(s, _clean(F.col(url), white_space))
     df = df.withColumns(
         {
             scheme: F.when(F.col(s).rlike(_SCHEME), F.lower(F.regexp_extract(F.col(s), r"^([A-Za-z][A-Za-z0-9+.\-]*):", 1))),
@@ -94,23 +133,29 @@ def with_url_parts(df: DataFrame, url: str, valid: str, host: str) -> DataFrame:
             port_tail: F.regexp_extract(hostport, r"^(\[[^\]]*\]|[^:]*)(.*)$", 2),
         }
     )
+    special = F.col(scheme).isin(SPECIAL_SCHEMES)
     df = df.withColumn(
         decoded,
         F.when(
-            F.col(raw_host).contains("%"),
+            special & F.col(raw_host).contains("%"),
             F.try_reflect(
                 F.lit("java.net.URLDecoder"), F.lit("decode"),
                 F.replace(F.col(raw_host), F.lit("+"), F.lit("%2B")), F.lit("UTF-8"),
             ),
         ).otherwise(F.col(raw_host)),
     )
+    df = df.withColumn(ipv6, F.when(F.col(decoded).startswith("["), _ipv6_parts(F.col(decoded))))
     df = df.withColumn(
         ascii_host,
-        F.lower(
-            F.when(
-                F.col(decoded).rlike(r"[^\x00-\x7f]"),
-                F.try_reflect(F.lit("java.net.IDN"), F.lit("toASCII"), F.lower(F.col(decoded)), F.lit(_NEW_CHARACTERS)),
-            ).otherwise(F.col(decoded))
+        F.when(F.col(decoded).startswith("["), _shortest_ipv6(F.col(ipv6)))
+        .when(~special, _percent_encoded(F.col(decoded)))
+        .otherwise(
+            F.lower(
+                F.when(
+                    F.col(decoded).rlike(r"[^\x00-\x7f]"),
+                    F.try_reflect(F.lit("java.net.IDN"), F.lit("toASCII"), F.lower(F.col(decoded)), F.lit(_NEW_CHARACTERS)),
+                ).otherwise(F.col(decoded))
+            )
         ),
     )
     h = F.col(ascii_host)
@@ -119,17 +164,19 @@ def with_url_parts(df: DataFrame, url: str, valid: str, host: str) -> DataFrame:
         (F.length(port_digits) == 0) | ((F.length(port_digits) <= 5) & (port_digits.cast("int") <= 65535))
     )
     is_ipv6 = F.col(decoded).startswith("[")
-    ends_in_number = F.regexp_extract(h, r"([^.]*)\.?$", 1).rlike(r"^([0-9]+|0[xX][0-9a-fA-F]*)$")
+    ends_in_number = special & F.regexp_extract(h, r"([^.]*)\.?$", 1).rlike(r"^([0-9]+|0[xX][0-9a-fA-F]*)$")
     df = df.withColumn(number, F.when(ends_in_number & ~is_ipv6, _ipv4_value(h)))
     octets = [F.shiftright(F.col(number), shift).bitwiseAND(F.lit(255)).cast("string") for shift in (24, 16, 8, 0)]
     df = df.withColumn(final_host, F.when(F.col(number).isNotNull(), F.concat_ws(".", *octets)).otherwise(h))
     host_ok = (
         h.isNotNull()
-        & F.when(is_ipv6, h.rlike(r"^\[[0-9a-f:.]+\]$")).otherwise(~h.rlike(_FORBIDDEN_HOST))
+        & F.when(is_ipv6, F.lit(True))
+        .when(special, ~h.rlike(_FORBIDDEN_HOST) & ~h.rlike(_EMPTY_PUNYCODE))
+        .otherwise(~F.col(decoded).rlike(_FORBIDDEN_OPAQUE))
         & (~ends_in_number | is_ipv6 | F.col(number).isNotNull())
     )
-    needs_host = F.col(scheme).isin(SPECIAL_SCHEMES) & (F.col(scheme) != "file")
-    empty_host = F.coalesce(h, F.lit("")) == ""
+    needs_host = special & (F.col(scheme) != "file")
+    empty_host = F.col(raw_host) == ""
     df = df.withColumn(
         ok,
         F.coalesce(
@@ -165,7 +212,7 @@ def with_referrer_host(df: DataFrame, referer: str, out: str) -> DataFrame:
     fast, url, v, h = f"_rf_{out}", f"_ru_{out}", f"_rv_{out}", f"_rh_{out}"
     df = df.withColumn(fast, F.nullif(F.lower(F.regexp_extract(F.col(referer), _PLAIN_HTTP_HOST, 1)), F.lit("")))
     df = df.withColumn(url, F.when(F.col(fast).isNull(), F.col(referer)))
-    df = with_url_parts(df, url, v, h)
+    df = with_url_parts(df, url, v, h, white_space=False)
     host = F.coalesce(F.col(fast), F.when(F.col(v) & (F.col(h) != ""), F.col(h)), F.lit("direct"))
     return df.withColumn(out, host).drop(fast, url, v, h)
 
