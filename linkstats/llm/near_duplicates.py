@@ -202,7 +202,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     heads = store(known.groupBy("digest").agg(head).select("digest", "head.*"), "heads")
     banded = heads.select("doc_id", F.explode("bands").alias("band"))
     shared = store(banded.groupBy("band").agg(F.count("*").alias("_n")).where("_n > 1").select("band"), "bands")
-    banded = banded.join(shared, "band").join(heads.select("doc_id", "n_shingles", "samples", "sketch"), "doc_id")
+    # Stored, as the meetings below read it twice.
+    met = store(banded.join(shared, "band"), "shared-bands")
+    banded = met.join(heads.select("doc_id", "n_shingles", "samples", "sketch"), "doc_id")
     pair = "a long, b long"
     rough = connected_components(
         meetings(banded, "band", "doc_id", MEETING).mapInArrow(_alike_by_sketch(percent / 100), pair)
