@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +13,12 @@ from linkstats.llm.components import connected_components, join_labels
 from linkstats.llm.groups import meetings, whole_groups
 from linkstats.llm.storage import store
 
-#: Blocks of dimensions, and the dimensions of each that lay its grid.
-BLOCKS, GRID = 4, 2
-MEETING = 4096
+#: Blocks of dimensions.  One dimension of each lays its grid: any more adds copies of the rows, and
+#: brings hardly fewer together, since within a block's share rows may lie as far apart as most do in one dimension.
+BLOCKS = 4
+MEETING = 32_768
+#: Distances held at once.
+TILE = 1 << 21
 
 
 def _rotation(size: int) -> np.ndarray:
@@ -24,8 +26,8 @@ def _rotation(size: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(size).normal(size=(size, size)))[0]
 
 
-def _unit(vectors: pa.Array) -> np.ndarray:
-    x = np.array(vectors.to_pylist(), np.float64)
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    x = vectors.astype(np.float64)
     # Twice: the first step keeps huge and tiny components within range.
     x /= np.abs(x).max(axis=1, keepdims=True)
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
@@ -36,39 +38,59 @@ def _cut(size: int) -> list[slice]:
     return [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
 
 
-def _cells(least: float):
-    """Put each vector into its grid cell of every block, and as a visitor into later cells in reach."""
+def _packed(x: np.ndarray) -> pa.Array:
+    """The rows of ``x`` as bytes, which Spark moves as they are."""
+    ends = np.arange(len(x) + 1, dtype=np.int32) * (x.shape[1] * x.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(x), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(x))])
+
+
+def _unpacked(rows: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_pylist()), kind).reshape(len(rows), -1)
+
+
+def _cells(least: float, kind: str):
+    """Put each vector into its grid cell of every block, and as a visitor into the next cell if that is in reach."""
     apart = 2 - 2 * least
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch.column("size").to_numpy()
-            for size in np.unique(sizes):
-                rows = np.flatnonzero(sizes == size)
-                x = _unit(batch.column("vector").take(pa.array(rows))) @ _rotation(int(size))
-                for number, block in enumerate(_cut(int(size))):
+            for size in map(int, np.unique(sizes)):
+                some = batch.filter(pa.array(sizes == size))
+                given = some.column("vector").flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(-1, size)
+                x, packed = _unit(given) @ _rotation(size), _packed(given)
+                for number, block in enumerate(_cut(size)):
                     reach = np.sqrt(apart * (block.stop - block.start) / size) + 1e-9
-                    grid = x[:, block][:, :GRID]
-                    home = np.floor(grid / (2 * reach)).astype(np.int64)
-                    low = np.floor((grid - reach) / (2 * reach)).astype(np.int64)
-                    high = np.floor((grid + reach) / (2 * reach)).astype(np.int64)
-                    place = lambda cell: (cell * [1 << 20, 1][-cell.shape[1] :]).sum(axis=1)
-                    for step in product(range(2), repeat=grid.shape[1]):
-                        cell = low + np.array(step)
-                        due = (cell <= high).all(axis=1) & (place(cell) >= place(home))
-                        own = rows[due]
+                    line = x[:, block.start]
+                    home = np.floor(line / (2 * reach)).astype(np.int64)
+                    after = np.flatnonzero(np.floor((line + reach) / (2 * reach)) > home)
+                    for rows, step in ((np.arange(len(x)), 0), (after, 1)):
                         columns = [
-                            pa.array(place(cell[due]) * 1024 + number + (int(size) << 48)),
-                            pa.array(place(cell[due]) == place(home[due])),
-                            pa.array(np.full(len(own), number, np.int32)),
-                            *(batch.column(name).take(pa.array(own)) for name in ("id", "n", "vector")),
+                            pa.array((home[rows] + step) * 1024 + number + (size << 48)),
+                            pa.array(np.full(len(rows), step == 0)),
+                            pa.array(np.full(len(rows), number, np.int32)),
+                            *(column.take(pa.array(rows)) for column in (some.column("id"), some.column("n"), packed)),
                         ]
                         yield pa.RecordBatch.from_arrays(columns, ["cell", "home", "number", "id", "n", "vector"])
 
     return run
 
 
-def _links(least: float):
+def close_pairs(part: np.ndarray, hosts: np.ndarray, budget: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a row of ``hosts`` and any row whose parts keep to the squared distance ``budget``."""
+    part = part.astype(np.float32)
+    norms, ones = (part * part).sum(axis=1), np.ones(len(part), np.float32)
+    # One product gives the squared distances themselves.
+    left = np.column_stack([-2 * part, norms, ones])[hosts]
+    right = np.ascontiguousarray(np.column_stack([part, ones, norms]).T)
+    step = max(1, TILE // len(part))
+    for at in range(0, len(hosts), step):
+        found = np.flatnonzero(left[at : at + step] @ right <= budget + 1e-4)
+        if len(found):
+            yield hosts[at + found // len(part)], found % len(part)
+
+
+def _links(least: float, kind: str):
     apart = 2 - 2 * least
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,29 +103,23 @@ def _links(least: float):
         ids, n = rows.column("id").to_numpy(), rows.column("n").to_numpy()
         home, side = rows.column("home").to_numpy(), rows.column("block").to_numpy()
         across, number = rows.column("across")[0].as_py(), rows.column("number")[0].as_py()
-        unit = _unit(rows.column("vector").combine_chunks())
+        unit = _unit(_unpacked(rows.column("vector"), kind))
         x = unit @ _rotation(unit.shape[1])
         blocks = _cut(unit.shape[1])
         budgets = np.array([apart * (b.stop - b.start) / unit.shape[1] for b in blocks]) + 1e-9
-        part = x[:, blocks[number]].astype(np.float32)
-        norms = (part * part).sum(axis=1)
         linked, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        hosts = np.flatnonzero(home)
-        for at in range(0, len(hosts), 256):
-            some = hosts[at : at + 256]
-            gaps = norms[some, None] + norms - 2 * (part[some] @ part.T)
-            a, b = np.nonzero(gaps <= budgets[number] + 1e-4)
-            a = some[a]
+        for a, b in close_pairs(x[:, blocks[number]], np.flatnonzero(home), budgets[number]):
             due = (~home[b] | (a < b)) & ((not across) | (side[a] != side[b]))
             a, b = a[due], b[due]
             for start in range(0, len(a), 1 << 16):
                 i, j = a[start : start + (1 << 16)], b[start : start + (1 << 16)]
-                squares = (x[i] - x[j]) ** 2
-                within = np.column_stack([squares[:, s].sum(axis=1) for s in blocks]) <= budgets
+                near = np.einsum("ij,ij->i", unit[i], unit[j]) >= least
+                i, j = i[near], j[near]
                 # Each pair counts in the first block that brings it together.
-                sure = (within.argmax(axis=1) == number) & within[:, number]
-                sure &= np.einsum("ij,ij->i", unit[i], unit[j]) >= least
-                i, j = i[sure], j[sure]
+                gaps = x[i] - x[j]
+                within = np.column_stack([np.einsum("ij,ij->i", gaps[:, s], gaps[:, s]) for s in blocks]) <= budgets
+                first = (within.argmax(axis=1) == number) & within[:, number]
+                i, j = i[first], j[first]
                 linked += np.bincount(i, n[j], len(ids)).astype(np.int64) + np.bincount(j, n[i], len(ids)).astype(np.int64)
                 labels = join_labels(labels, i, j)
         found = np.flatnonzero(linked)
@@ -118,8 +134,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
 
     If two unit vectors are that close, then in one block of dimensions at least
     their squared distance keeps to the block's share of what is allowed.  Rows
-    meet where a grid over some of a block's dimensions brings them together;
-    the pairs that keep to a block's share are confirmed in double precision.
+    meet in cells along one of a block's dimensions; of these, the pairs that keep
+    to the block's share in all its dimensions are confirmed in double precision.
+    In data without any structure most rows share a cell, so time then grows
+    with the square of the rows, at about a nanosecond per pair and block.
 
     Returns a row per row of ``vectors``: ``vec_id``, ``n_links`` (other vectors
     linked directly), ``component_id`` (smallest id that links lead to, itself
@@ -135,12 +153,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     )
     equal = rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("n"))
     classes = store(equal.withColumn("size", F.size("vector")), "vector-classes")
-    cells = "cell long, home boolean, number int, id long, n long, vector array<double>"
-    placed = classes.withColumn("vector", F.col("vector").cast("array<double>")).mapInArrow(_cells(least), cells)
-    if dict(rows.dtypes)["vector"] == "array<float>":
-        placed = placed.withColumn("vector", F.col("vector").cast("array<float>"))
-    met = meetings(store(placed, "cells"), "cell", "id", MEETING)
-    found = store(met.mapInArrow(_links(least), "a long, b long, linked long"), "vector-links")
+    kind = "<f4" if dict(rows.dtypes)["vector"] == "array<float>" else "<f8"
+    cells = "cell long, home boolean, number int, id long, n long, vector binary"
+    met = meetings(store(classes.mapInArrow(_cells(least, kind), cells), "cells"), "cell", "id", MEETING)
+    found = store(met.mapInArrow(_links(least, kind), "a long, b long, linked long"), "vector-links")
     groups = connected_components(found.select("a", "b"))
     sums = found.groupBy(F.col("a").alias("id")).agg(F.sum("linked").alias("linked"))
     known = store(

@@ -6,7 +6,7 @@ import numpy as np
 
 from linkstats.llm.near_duplicates import near_duplicates
 from linkstats.llm.phrases import passage_overlap
-from linkstats.llm.vectors import near_vectors
+from linkstats.llm.vectors import close_pairs, near_vectors
 
 
 def smallest_reachable(ids, linked):
@@ -78,3 +78,21 @@ def test_near_vectors_match_brute_force(spark):
     for i in range(len(odd)):
         assert tuple(found[100 + i])[1:] == (0, 100 + i, True)
     assert near_vectors(table.limit(0)).count() == 0
+
+
+def test_few_pairs_keep_to_the_share_of_a_block():
+    x = np.random.default_rng(2).normal(size=(3000, 64))
+    x = np.concatenate([x, x[:50] + 0.01]) / 8
+    block = x[:, :16]
+    found = np.concatenate([np.column_stack(pair) for pair in close_pairs(block, np.arange(len(x)), 0.025)])
+    gaps = ((block[:200, None] - block) ** 2).sum(axis=2)
+    assert {tuple(pair) for pair in found if pair[0] < 200} == {*zip(*np.nonzero(gaps <= 0.025))}
+    assert len(x) + 100 <= len(found) < len(x) + 200
+
+
+def test_vectors_at_the_threshold_are_linked(spark):
+    # The first two have a cosine of exactly 0.5.
+    rows = [(1, [1.0, 1.0, 1.0, 1.0]), (2, [1.0, 1.0, 1.0, -1.0]), (3, [1.0, -1.0, -1.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = {row.vec_id: tuple(row)[1:] for row in near_vectors(table, least=0.5).collect()}
+    assert found == {1: (1, 1, True), 2: (1, 1, False), 3: (0, 3, True)}
