@@ -9,6 +9,7 @@ from linkstats.operators import misses
 from linkstats.operators.reports import top_countries
 from linkstats.plans import inputs
 from linkstats.session import new_output_path
+from linkstats.sources import merging
 from linkstats.sources.clicks import read_clicks, slots_to_clicks, write_clicks
 from linkstats.sources.exports import export_clicks as export
 from linkstats.sources.schemas import CLICK_SLOTS
@@ -106,3 +107,10 @@ def export_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export December 2026 with a manifest; returns the manifest row."""
     path = new_output_path(spark, "click_export")
     return export(inputs.clicks(spark, data_dir), EXPORT_START_MS, EXPORT_END_MS, path, inputs.AS_OF)
+
+
+def merge_click_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one history of the click log and the positional export, and reconcile both per day."""
+    clicks, slots = inputs.clicks(spark, data_dir), inputs.table(spark, data_dir, "click_slots")
+    paths = new_output_path(spark, "click_history"), new_output_path(spark, "click_history_counts")
+    return merging.merge_click_stores(spark, clicks, slots, *paths)

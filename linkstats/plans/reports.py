@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkstats.operators import campaigns, rollups
+from linkstats.operators import campaigns, digests, rollups
 from linkstats.operators import reports as ops
 from linkstats.plans import inputs
 from linkstats.session import new_output_path
@@ -170,3 +170,13 @@ def rollup_link_days(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_output_path(spark, "link_days")
     rollups.save_rollup(rollups.rollup_days(inputs.clicks(spark, data_dir)), path)
     return rollups.link_months(rollups.read_rollup(spark, path))
+
+
+def owner_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly digest of every link owner at the end of the traffic."""
+    return digests.owner_digest(inputs.clicks(spark, data_dir), inputs.links(spark, data_dir), inputs.AS_OF)
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly visitor cohorts, and how many of each come back in later weeks."""
+    return digests.visitor_retention(inputs.clicks(spark, data_dir))

@@ -17,12 +17,12 @@ def _norm(value, digits: int):
         return None if math.isnan(value) else round(value, digits)
     if isinstance(value, (_dt.date, _dt.datetime)):
         return value.isoformat()
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v, digits)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v, digits) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v, digits) for v in value)
     if hasattr(value, "tolist"):
         return _norm(value.tolist(), digits)
     return value
