@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 SENTENCES = {
     "mit-name": "MIT License",
     "mit-notice": "Released under the MIT License.",
-    "mit-licensed": "Licensed under the MIT License.",
     "mit-grant": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
@@ -103,11 +102,11 @@ SENTENCES = {
     "epl-title": "Eclipse Public License - v 2.0",
 }
 
-#: What each sequence of licence sentences stands for; other sentences may lie between them.
+#: What each sequence of licence sentences stands for.  Between them may lie unknown sentences, and those that
+#: name a licence by themselves, such as "All rights reserved."
 RULES = [
     ("MIT", ["mit-name"]),
     ("MIT", ["mit-notice"]),
-    ("MIT", ["mit-licensed"]),
     ("MIT", ["mit-grant", "mit-condition"]),
     ("ISC", ["isc-grant"]),
     ("Apache-2.0", ["apache-notice"]),
@@ -177,8 +176,12 @@ for _id, _name in {
     "Unlicense": "Unlicense",
     "CC0-1.0": "CC0 1.0",
 }.items():
-    for _verb in ("Released", "Licensed"):
-        _add(_id, f"{_id.lower()}-{_verb.lower()}", f"{_verb} under the {_name}.")
+    _add(_id, f"{_id.lower()}-licensed", f"Licensed under the {_name}.")
+for _terms in ("", "-ShareAlike", "-NonCommercial", "-NoDerivatives", "-NonCommercial-ShareAlike", "-NonCommercial-NoDerivatives"):
+    _short = "".join({"ShareAlike": "-SA", "NonCommercial": "-NC", "NoDerivatives": "-ND"}[part] for part in _terms.split("-")[1:])
+    for _i, _kind in enumerate([" International License", " International", " License", ""]):
+        _notice = f"This work is licensed under a Creative Commons Attribution{_terms} 4.0{_kind}."
+        _add(f"CC-BY{_short}-4.0", f"cc-by{_short.lower()}-notice-{_i}", _notice)
 for _id in sorted({name for name, _ in RULES if not name.startswith("LicenseRef")}):
     _add(_id, f"{_id.lower()}-tag", f"SPDX-License-Identifier: {_id}")
 
@@ -198,10 +201,21 @@ _HOLDERS = [
 ]
 
 
+#: How a notice begins, before it names the licence: "This project is licensed under the terms of the ...".
+_NOTICE = (
+    rf"(^ ?|{MARK})(?:(?:(?:this|the|our) (?:[\p{{L}}\p{{N}}]+ ){{1,3}}?|it )is )?(?:released|licensed|distributed) under "
+    r"(?:the terms of )?(?:the |an? )?"
+)
+
+
 def normalise(text: Column, end: str = _END) -> Column:
-    """The sentences of a text: words in lower case with one space between, ``MARK`` after each sentence."""
+    """The sentences of a text: words in lower case with one space between, ``MARK`` after each sentence.
+
+    Notices that differ only in what they call the work, or in "released" and "licensed", become the same.
+    """
     marked = F.regexp_replace(F.lower(text), end, MARK)
-    return F.regexp_replace(F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}{MARK}]+", " "), rf" ?{MARK}[ {MARK}]*", MARK)
+    plain = F.regexp_replace(F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}{MARK}]+", " "), rf" ?{MARK}[ {MARK}]*", MARK)
+    return F.regexp_replace(plain, _NOTICE, "$1licensed under ")
 
 
 def _without_holders(text: Column) -> Column:
@@ -213,7 +227,8 @@ def _without_holders(text: Column) -> Column:
 
 
 def _catalogue(spark: SparkSession) -> DataFrame:
-    """One row: ``known``, what the parts of ``SENTENCES`` stand for, and ``rules``, as sequences of parts.
+    """One row: ``known``, what the parts of ``SENTENCES`` stand for, ``rules``, as sequences of parts, and the parts
+    that are a rule ``alone``.
 
     Stops within a sentence part it as they part the texts.  The last part has
     the sentence's identifier, those before it have a number added.  A sentence
@@ -229,8 +244,10 @@ def _catalogue(spark: SparkSession) -> DataFrame:
         parts[name] = [known[part][0] for part in found]
         known.setdefault(" ".join(text.replace(MARK, " ").split()), parts[name])
     rules = [{"license": license, "parts": f" {' '.join(x for name in names for x in parts[name])} "} for license, names in RULES]
-    types = "known map<string, array<string>>, rules array<struct<license: string, parts: string>>"
-    return spark.range(1).select(F.from_json(F.lit(json.dumps({"known": known, "rules": rules})), types).alias("x")).select("x.*")
+    alone = sorted({rule["parts"].strip() for rule in rules if " " not in rule["parts"].strip()})
+    types = "known map<string, array<string>>, rules array<struct<license: string, parts: string>>, alone array<string>"
+    row = json.dumps({"known": known, "rules": rules, "alone": alone})
+    return spark.range(1).select(F.from_json(F.lit(row), types).alias("x")).select("x.*")
 
 
 def _known(text: Column, end: str, known: Column) -> Column:
@@ -249,21 +266,22 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     Returns a row per row of ``docs``: ``doc_id``, ``licenses`` (distinct SPDX
     identifiers, sorted; empty for null and empty texts) and ``sentences`` (the
     identifiers of the licence sentences, or their parts, found in the reading
-    that finds more).
+    that finds more, or in the second one if both find as many).
     """
     read = docs.select("doc_id", _without_holders(F.col("text")).alias("text"))
     # The catalogue is a table of one row.
     read = read.crossJoin(F.broadcast(_catalogue(docs.sparkSession)))
     none = F.array().cast("array<string>")
     read = read.select(
-        *("doc_id", "rules"),
+        *("doc_id", "rules", "alone"),
         F.coalesce(_known(F.col("text"), rf"{_END}|\R", F.col("known")), none).alias("lines"),
         F.coalesce(_known(F.col("text"), _END, F.col("known")), none).alias("wrapped"),
     )
-    sequence = lambda name: F.concat(F.lit(" "), F.array_join(name, " "), F.lit(" "))
-    text = F.concat(sequence("lines"), F.lit("|"), sequence("wrapped"))
+    sequence = lambda names: F.concat(F.lit(" "), F.array_join(names, " "), F.lit(" |"))
+    clauses = lambda names: F.filter(names, lambda name: ~F.array_contains("alone", name))
+    text = F.concat(*(sequence(part) for name in ("lines", "wrapped") for part in (F.col(name), clauses(name))))
     found = F.transform(F.filter("rules", lambda rule: F.contains(F.col("text"), rule["parts"])), lambda rule: rule["license"])
-    more = F.when(F.size("wrapped") > F.size("lines"), F.col("wrapped")).otherwise(F.col("lines"))
+    more = F.when(F.size("wrapped") >= F.size("lines"), F.col("wrapped")).otherwise(F.col("lines"))
     return read.select("doc_id", "rules", text.alias("text"), more.alias("sentences")).select(
         "doc_id", F.array_sort(F.array_distinct(found)).alias("licenses"), "sentences"
     )
