@@ -13,6 +13,8 @@ def spark():
         .appName("linkstats-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        # All tests share one session, whose plans and metrics outgrow the default of 1 GB.
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
         # A non-UTC session zone: results must not depend on it.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
